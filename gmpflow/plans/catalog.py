@@ -420,3 +420,27 @@ def feed_match_rate(spark, root):
     return analytics.feed_match_rate(pl, P.feed_records(pl))
 
 
+
+
+# --- streaming -------------------------------------------------------------------------
+
+def stream_feed_records(spark, root, max_files_per_trigger: int | None = None):
+    """Ingest the landed payloads as a stream into a fresh record table and read it back."""
+    from gmpflow.streaming import ingest
+
+    out = shared_dir(spark, "stream-records")
+    q = ingest.start_record_ingest(spark, T.table_path(root, "feed_payloads"), out, f"{out}/_checkpoint",
+                                   max_files_per_trigger)
+    q.awaitTermination()
+    return ingest.read_records(spark, out)
+
+
+def stream_daily_gmp_stats(spark, root, max_files_per_trigger: int | None = None):
+    """Stream the change log through the per-name daily statistics and read the result."""
+    from gmpflow.streaming import daily_stats
+
+    out = shared_dir(spark, "stream-daily-stats")
+    q = daily_stats.start_daily_stats(spark, T.table_path(root, "gmp_history"), out, f"{out}/_checkpoint",
+                                      max_files_per_trigger)
+    q.awaitTermination()
+    return daily_stats.read_daily_stats(spark, out)

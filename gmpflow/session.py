@@ -37,13 +37,17 @@ def local_session(
 def shared_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run's written tables, under the cluster's shared folder.
 
-    The root is ``spark.checkpoint.dir`` (the shared folder the cluster names); when it
-    is unset, as in local tests, a folder under the system temp directory is set first.
+    The root is ``spark.checkpoint.dir`` (the shared folder the cluster names). Only a
+    local session without that setting, as in tests, gets a folder under the system
+    temp directory; on a cluster the setting is required, because a machine-local
+    folder is not visible to other executors and dies with them.
     Each call returns a new sub-folder, so runs never overwrite each other.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
         import tempfile
 
         root = tempfile.mkdtemp(prefix="gmpflow-ckpt-")
