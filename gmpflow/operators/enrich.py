@@ -22,6 +22,7 @@ from gmpflow.operators.feeds import (
 from gmpflow.operators.history import momentum_asof
 from gmpflow.operators.market import market_context
 from gmpflow.operators.matching import link_names
+from gmpflow.session import materialize
 from gmpflow.sources.payloads import attach_scalar
 
 SUB_CUTOFF = 0.55
@@ -48,7 +49,12 @@ def exact_name_coverage(snapshot: DataFrame) -> DataFrame:
 
 
 def snapshot_sides(snapshot: DataFrame) -> dict:
-    """Typed sides of one snapshot: premium rows, one subscription row per name, fundamentals, prices."""
+    """Typed sides of one snapshot: premium rows, one subscription row per name, fundamentals, prices.
+
+    The snapshot and each side are checkpointed, so the several links and joins that
+    read them start from written rows rather than re-parsing the payloads.
+    """
+    snapshot = materialize(snapshot)
     prem = normalize_premium_feed(snapshot)
     sub = keep_last(
         normalize_subscription_feed(snapshot).select("name", "pos", "price", "qib", "nii", "retail", "size_cr"),
@@ -56,7 +62,8 @@ def snapshot_sides(snapshot: DataFrame) -> dict:
     )
     fund = union_fundamentals(snapshot)
     price = normalize_price_feed(snapshot).select("name", "price")
-    return {"premium": prem, "subscription": sub, "fundamentals": fund, "price": price}
+    sides = {"premium": prem, "subscription": sub, "fundamentals": fund, "price": price}
+    return {k: materialize(v) for k, v in sides.items()}
 
 
 def merge_subscription_fundamentals(snapshot: DataFrame, sides: dict | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(
@@ -55,3 +55,16 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
         sc.setCheckpointDir(root)
     root = root.rstrip("/")
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used at stage boundaries of long jobs: later plans start from the written rows
+    instead of re-deriving (and re-planning) the whole lineage, and a lost executor
+    costs a re-read, not a recomputation from the raw payloads.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        shared_dir(spark, "checkpoints")
+    return df.checkpoint(eager=True)

@@ -111,7 +111,9 @@ def write_quarantine(payloads: DataFrame, path: str) -> DataFrame:
     """Write unreadable payloads to their own folder, partitioned by reason; return them."""
     q = quarantine(payloads)
     q.write.mode("overwrite").partitionBy("reason").parquet(path)
-    return q.sparkSession.read.parquet(path).select(
+    schema = "payload_id bigint, feed string, fetched_at timestamp_ntz, landed_at timestamp_ntz, " \
+             "http_status int, body string, reason string"
+    return q.sparkSession.read.schema(schema).parquet(path).select(
         "payload_id", "feed", "fetched_at", "landed_at", "http_status", "reason", "body"
     )
 
