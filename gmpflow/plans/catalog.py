@@ -444,3 +444,28 @@ def stream_daily_gmp_stats(spark, root, max_files_per_trigger: int | None = None
                                       max_files_per_trigger)
     q.awaitTermination()
     return daily_stats.read_daily_stats(spark, out)
+
+
+def refresh_replay(spark, root):
+    """Replay the refresh over every landed poll in time order; the rebuilt master, as written."""
+    from gmpflow.plans import replay as replay_plan
+
+    payloads = T.read_payloads(spark, root)
+    res = replay_plan.replay(payloads, replay_plan.poll_runs(payloads), T.read_bars(spark, root),
+                             T.read_master(spark, root), T.read_history(spark, root))
+    state = shared_dir(spark, "replay")
+    res["appended"].write.mode("overwrite").parquet(f"{state}/history_appended")
+    res["master"].write.mode("overwrite").parquet(f"{state}/master")
+    return spark.read.parquet(f"{state}/master").select(*refresh_plan.MASTER_OUT)
+
+
+def refresh_stream(spark, root, max_files_per_trigger: int | None = None):
+    """Run the streaming refresh over the landed payloads until caught up; the final master."""
+    from gmpflow.streaming import refresh as stream_refresh
+
+    state = shared_dir(spark, "refresh-stream")
+    seed_m, seed_h = T.read_master(spark, root), T.read_history(spark, root)
+    q = stream_refresh.start_refresh_stream(spark, T.table_path(root, "feed_payloads"), state,
+                                            T.read_bars(spark, root), seed_m, seed_h, max_files_per_trigger)
+    q.awaitTermination()
+    return stream_refresh.read_state(spark, state, seed_m, seed_h)["master"].select(*refresh_plan.MASTER_OUT)
