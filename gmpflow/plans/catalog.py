@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gmpflow.operators import analytics, cleaning, enrich, feeds, history, market, master, matching, model, quality
 from gmpflow.plans import forecast as forecast_plan
 from gmpflow.plans import refresh as refresh_plan
-from gmpflow.session import shared_dir
+from gmpflow.session import materialize, shared_dir
 from gmpflow.sources import payloads as P
 from gmpflow.sources import tables as T
 
@@ -121,7 +121,7 @@ def normalize_price_feed(spark, root):
 # --- matching --------------------------------------------------------------------
 
 def _fuzzy_inputs(spark, root):
-    recs = _records(spark, root)
+    recs = materialize(_records(spark, root))
     names = cleaning.clean_feed_names(recs)
     subs = feeds.normalize_subscription_feed(recs).select(F.col("name").alias("candidate")).distinct()
     prem = names.filter(F.col("feed") == "premium").select(F.col("name").alias("probe")).distinct()
