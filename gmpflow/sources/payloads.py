@@ -124,7 +124,9 @@ def latest_readable(payloads: DataFrame, as_of) -> DataFrame:
     Ties go to the greater payload_id. A max_by aggregate keeps one small struct per
     feed, so the choice needs no sort of the payload table.
     """
-    parsed = readable(parse_payloads(distinct_payloads(payloads).filter(F.col("fetched_at") <= ts_lit(as_of))))
+    # Copies of a payload are exact, so the time filter can run before de-duplication,
+    # where it reaches the Parquet scan.
+    parsed = readable(parse_payloads(distinct_payloads(payloads.filter(F.col("fetched_at") <= ts_lit(as_of)))))
     pick = parsed.groupBy("feed").agg(
         F.max_by(F.col("payload_id"), F.struct("fetched_at", "payload_id")).alias("payload_id")
     )
