@@ -37,9 +37,9 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     longest path, and there is no limit on them: it ends when nothing changes. Edges from
     a node to itself are kept as a component of one; edges with a null end are ignored.
     """
-    ends = edges.select(F.col(left).alias("a"), F.col(right).alias("b")).dropna()
-    loops = ends.where("a = b").select(F.col("a").alias("node"))
-    current = materialize(ends.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    ends = edges.select(F.greatest(left, right).alias("a"), F.least(left, right).alias("b"))
+    once = materialize(ends.where(F.col(left).isNotNull() & F.col(right).isNotNull()).distinct())
+    current, loops = once.where("a != b"), once.where("a = b").select(F.col("a").alias("node"))
     before = _state(current)
     while before[0]:
         current = materialize(_hook(_hook(current, only_smaller=False), only_smaller=True))
