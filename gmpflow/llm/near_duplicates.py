@@ -15,8 +15,8 @@ from gmpflow.llm.words import grouped, shingle_sets, utf8
 from gmpflow.operators.components import connected_components
 from gmpflow.session import shared_dir
 
-#: 56 bands of 8 entries: two sets at a similarity of 0.8 miss each other with a chance of 1 in 29,000.
-BANDS, BAND_ROWS = 56, 8
+#: 44 bands of 7 entries: two sets at a similarity of 0.8 miss each other with a chance of 1 in 31,000.
+BANDS, BAND_ROWS = 44, 7
 #: Shingles that one comparing task holds from each of its two blocks.
 BLOCK_SHINGLES = 2_000_000
 
@@ -138,7 +138,8 @@ def near_duplicate_groups(
     nodes.write.parquet(nodes_folder)
     nodes = spark.read.parquet(nodes_folder)
 
-    banded = nodes.select(F.explode("bands").alias("band"), F.col("first_id").alias("doc_id"))
+    # dealt out once for the groups and the join; a row is two integers, and each band of a large group has another key
+    banded = nodes.select(F.explode("bands").alias("band"), F.col("first_id").alias("doc_id")).repartition("band")
     shared = banded.groupBy("band").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last")
     near = banded.join(shared.select("band", "hub"), "band").select("doc_id", "hub").distinct()
     clusters = connected_components(near, "doc_id", "hub").withColumnRenamed("node", "doc_id")
