@@ -1,8 +1,8 @@
 """Flat files of token ids for training, with 64-bit document offsets.
 
-A folder holds numbered shards. ``tokens-N.bin`` is nothing but unsigned 32-bit integers,
-little-endian, and ``documents-N.idx`` has one entry for each document: its id and where
-it ends in the shard. Shard by shard, documents are in ascending order of their ids, so
+A folder holds numbered shards. ``tokens-N.u2`` is nothing but unsigned 16-bit integers,
+little-endian; for a vocabulary of more than 65,536 tokens it is ``tokens-N.u4``, with 32 bits.
+``documents-N.idx`` has one entry for each document: its id and where it ends in the shard. Shard by shard, documents are in ascending order of their ids, so
 the place of a shard's first token is the sum of the sizes of the shards before it.
 """
 
@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gmpflow.llm.library_encoding import library_encoder
+from gmpflow.llm.pieces import token_bytes
 from gmpflow.llm.shared_files import list_files, make_folder, mapped_array, new_file
 from gmpflow.llm.words import grouped, utf8
 
-TOKEN = np.dtype("<u4")
+WIDTHS = (np.dtype("<u2"), np.dtype("<u4"))
 #: ``has_id`` is 0 for a document without an id.
 ENTRY = np.dtype([("doc_id", "<i8"), ("has_id", "<i8"), ("end", "<i8")])
 
@@ -35,14 +36,15 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     ordered by their texts' hashes, and repeated rows are written as often as they come.
     """
     make_folder(folder)
+    width = WIDTHS[max(len(token_bytes(tokenizer)) - 1, end_id) > np.iinfo(WIDTHS[0]).max]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, shard = library_encoder(tokenizer), TaskContext.get().partitionId()
         first = next(batches, None)
         if first is None:
             return
-        end, closing, entries = 0, np.array([end_id], dtype=TOKEN).tobytes(), []
-        with new_file(folder, f"tokens-{shard:08d}.bin") as file:
+        end, closing, entries = 0, np.array([end_id], dtype="<u4").tobytes(), []
+        with new_file(folder, f"tokens-{shard:08d}.{width.str[1:]}") as file:
             while first is not None:
                 done = 0
                 for raw in grouped(utf8(first.column("text")), 4 << 20):
@@ -50,9 +52,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
                     encoded = encoder.encode([t.decode() for t in raw])
                     part = np.zeros(len(raw), dtype=ENTRY)
                     part["doc_id"], part["has_id"] = ids.fill_null(0), ids.is_valid()
-                    part["end"] = end + np.cumsum([len(e) // TOKEN.itemsize + 1 for e in encoded])
+                    part["end"] = end + np.cumsum([len(e) // 4 + 1 for e in encoded])
                     end = int(part["end"][-1])
-                    file.write(b"".join(x for e in encoded for x in (e, closing)))
+                    file.write(np.frombuffer(b"".join(x for e in encoded for x in (e, closing)), dtype="<u4").astype(width).tobytes())
                     entries.append(part)
                     done += len(raw)
                 first = next(batches, None)
@@ -69,29 +71,30 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
     """``doc_id, start, n_tokens, ids_crc32`` and, if asked for, ``ids``, for each document in the shards.
 
     ``start`` counts all ids before the document's own, over all shards. The checksum covers its
-    ids as they stand in the file. A folder without shards gives no rows.
+    ids as little-endian unsigned 32-bit integers. A folder without shards gives no rows.
     """
-    sizes = [(name[7:-4], size // TOKEN.itemsize) for name, size in list_files(folder, ".bin")]
-    bases = np.cumsum([0, *(size for _, size in sizes)]).tolist()
+    found = [(name, size // width.itemsize) for width in WIDTHS for name, size in list_files(folder, "." + width.str[1:])]
+    bases = np.cumsum([0, *(size for _, size in found)]).tolist()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard, base in zip(batch.column("shard").to_pylist(), batch.column("base").to_pylist()):
-                tokens, entries = mapped_array(folder, f"tokens-{shard}.bin", TOKEN), mapped_array(folder, f"documents-{shard}.idx", ENTRY)
+                tokens = mapped_array(folder, shard, "<" + shard[-2:])
+                entries = mapped_array(folder, f"documents-{shard[7:-3]}.idx", ENTRY)
                 for i in range(0, len(entries), 1000):
                     part = entries[i : i + 1000]
                     ends = part["end"].tolist()
                     starts = [int(entries["end"][i - 1]) if i else 0, *ends[:-1]]
-                    own = [tokens[a:b] for a, b in zip(starts, ends)]
+                    own = [tokens[a:b].astype("<u4") for a, b in zip(starts, ends)]
                     columns = [
                         pa.array(part["doc_id"], pa.int64(), mask=part["has_id"] == 0),
                         pa.array([base + a for a in starts], pa.int64()),
                         pa.array(map(len, own), pa.int64()),
                         pa.array([zlib.crc32(x) for x in own], pa.int64()),
                     ]
-                    yield pa.RecordBatch.from_arrays(columns + ([pa.array(own, pa.list_(pa.uint32())).cast(pa.list_(pa.int64()))] if with_ids else []), names=names)
+                    yield pa.RecordBatch.from_arrays(columns + ([pa.array([x.astype(np.int64) for x in own], pa.list_(pa.int64()))] if with_ids else []), names=names)
 
     names = ["doc_id", "start", "n_tokens", "ids_crc32"] + (["ids"] if with_ids else [])
     schema = "doc_id long, start long, n_tokens long, ids_crc32 long" + (", ids array<long>" if with_ids else "")
-    shards = spark.createDataFrame([(name, base) for (name, _), base in zip(sizes, bases)], "shard string, base long")
-    return shards.repartition(max(1, len(sizes))).mapInArrow(run, schema)
+    shards = spark.createDataFrame([(name, base) for (name, _), base in zip(found, bases)], "shard string, base long")
+    return shards.repartition(max(1, len(found))).mapInArrow(run, schema)
