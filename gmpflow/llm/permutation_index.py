@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Pivots, and how many of the nearest ones represent a vector.
-PIVOTS, PREFIX = 256, 24
+PIVOTS, PREFIX = 256, 64
 #: Vectors whose inverted files a task holds, queries it answers at a time, and vectors it reranks for each query.
 SHARD, QUERY_BLOCK, RERANKED = 8192, 1024, 600
 
