@@ -58,7 +58,8 @@ def cross_entropy_differences(docs: DataFrame, target_ids: DataFrame, strength:
             columns = [pa.array(part, pa.int64()), *(pa.array(counts[k][part], pa.int64()) for k in (0, 1))]
             yield pa.RecordBatch.from_arrays(columns, names=["trigram", "background", "target"])
 
-    marked = rows.join(targets, "doc_id", "left").select("text", F.coalesce("target", F.lit(False)).alias("target"))
+    # target ids grow with the corpus, so the join is a shuffled one at every size
+    marked = rows.join(targets.hint("merge"), "doc_id", "left").select("text", F.coalesce("target", F.lit(False)).alias("target"))
     counted = marked.mapInArrow(count, "trigram long, background long, target long").groupBy("trigram").agg(F.sum("background").alias("background"), F.sum("target").alias("target"))
     gathered = counted.toPandas()  # no more rows than there are trigrams of bytes
     models = []
