@@ -136,6 +136,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_column: str = "
     that is null or has no letter is ``und`` with a score of 0, and so is every text if the model knows no
     language; equal values go to the language that comes first. Repeated rows give repeated results.
     """
+    if not model.languages:
+        return _rows(docs, id_column, text_column).select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,8 +148,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_column: str = "
             done = 0
             for texts in grouped(_lowered(batch.column("text"))):
                 scores = own.kernel(texts) @ weights[:-1] + weights[-1]
-                named = [bool(languages) and bool(_LETTER.search(t) or any(map(str.isalpha, t))) for t in map(bytes.decode, texts)]
-                best = scores.argmax(axis=1).tolist() if languages else [0] * len(texts)
+                named = [bool(_LETTER.search(t) or any(map(str.isalpha, t))) for t in map(bytes.decode, texts)]
+                best = scores.argmax(axis=1).tolist()
                 columns = [
                     pa.array([languages[b] if n else UNKNOWN for b, n in zip(best, named)], pa.string()),
                     pa.array([min(1.0, max(0.0, (float(row[b]) + 1) / 2)) if n else 0.0 for row, b, n in zip(scores, best, named)], pa.float64()),
