@@ -129,7 +129,7 @@ def late_history_rows(history: DataFrame, delay_seconds: int = 3600, block_rows:
     )
     w = Window.partitionBy("block").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     inner = h.withColumn("inner_max", F.max("date_time").over(w))
-    joined = inner.join(F.broadcast(prior), "block")
+    joined = inner.join(prior, "block")
     high = F.greatest("inner_max", "prior_max")
     late = joined.filter(F.col("date_time") < high - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(delay_seconds)))
     lateness = F.unix_timestamp(high.cast("timestamp")) - F.unix_timestamp(F.col("date_time").cast("timestamp"))

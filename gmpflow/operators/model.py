@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gmpflow.functions.numeric import zero_if_missing
+from gmpflow.sources.tables import path_exists
 
 FEATURES = [
     "gmp", "ipo_size_cr", "sub_qib", "sub_nii", "sub_retail",
@@ -173,10 +174,7 @@ def save_model(model: PipelineModel, path: str, features=FEATURES) -> None:
 
 
 def load_model(path: str) -> PipelineModel | None:
-    try:
-        return PipelineModel.load(f"{path}/model")
-    except Exception:
-        return None
+    return PipelineModel.load(f"{path}/model") if path_exists(_spark(), f"{path}/model") else None
 
 
 def train_or_reuse_model(master: DataFrame, model_path: str, previous_path: str | None = None):

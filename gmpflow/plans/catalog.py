@@ -278,11 +278,12 @@ def upsert_master(spark, root, as_of=AS_OF):
 def capture_changes(spark, root, as_of=AS_OF):
     """Changed rows of one refresh, appended to a history copy in a fresh shared folder."""
     hist = T.read_history(spark, root)
-    rows = master.capture_changes(_batch(spark, root, as_of), hist, as_of).drop("pos")
-    out = shared_dir(spark, "changes")
-    rows.write.mode("overwrite").parquet(out)
-    written = spark.read.parquet(out)
-    return written
+    rows = materialize(master.capture_changes(_batch(spark, root, as_of), hist, as_of).drop("pos"))
+    if not rows.isEmpty():
+        out = shared_dir(spark, "history")
+        hist.select(rows.columns).write.parquet(out)
+        rows.write.mode("append").parquet(out)
+    return rows
 
 
 def change_summary(spark, root, as_of=AS_OF):
@@ -324,9 +325,7 @@ def guarded_model_price(spark, root):
 def route_predictions(spark, root, as_of=AS_OF):
     m = T.read_master(spark, root).withColumn("model_gain", F.coalesce(F.nanvl("gmp_momentum", F.lit(0.0)), F.lit(0.0)))
     preds = model.route_predictions(m, as_of)
-    out = shared_dir(spark, "predictions")
-    preds.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return forecast_plan.replace_predictions(materialize(preds), shared_dir(spark, "predictions"))
 
 
 def train_gain_model(spark, root):
@@ -337,9 +336,9 @@ def train_gain_model(spark, root):
     return model.importances(fitted)
 
 
-def train_or_reuse_model(spark, root):
-    path = shared_dir(spark, "model")
-    fitted, origin = model.train_or_reuse_model(T.read_master(spark, root), path)
+def train_or_reuse_model(spark, root, models=None):
+    """Importances of a new model or, with too few training rows, of the last one saved under ``models``."""
+    fitted, origin = forecast_plan.fit_or_reuse(spark, T.read_master(spark, root), models or shared_dir(spark, "models"))
     imp = model.importances(fitted) if fitted is not None else spark.createDataFrame([], "feature string, importance double")
     return imp.withColumn("origin", F.lit(origin))
 
@@ -371,7 +370,7 @@ def rank_feature_importance(spark, root):
 
 def forecast_listing_prices(spark, root, as_of=AS_OF):
     state = shared_dir(spark, "forecast")
-    res = forecast_plan.forecast(spark, T.read_master(spark, root), T.read_history(spark, root), as_of, state)
+    res = forecast_plan.forecast(spark, T.read_master(spark, root), as_of, state)
     return res["predictions"]
 
 
@@ -394,7 +393,11 @@ def search_raw_records(spark, root, keywords=("Solar", "Green")):
 
 
 def health_check(spark, root, as_of=AS_OF):
-    return quality.health_check(T.read_catalog(spark, root), T.read_payloads(spark, root), T.read_master(spark, root), as_of)
+    """The verdict row; corruption reasons and zero values are written beside it in a fresh shared folder."""
+    stored, out = T.read_master(spark, root), shared_dir(spark, "health")
+    quality.explain_corruption(stored).write.parquet(f"{out}/corruption")
+    quality.audit_zero_values(stored).write.parquet(f"{out}/zero_values")
+    return quality.health_check(T.read_catalog(spark, root), T.read_payloads(spark, root), stored, as_of)
 
 
 # --- reports -------------------------------------------------------------------------

@@ -111,6 +111,10 @@ def refresh(
     if export_csv:
         written.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{state_dir}/master_csv/version={version}")
 
+    summaries = {"enrichment": enrichment_summary(batch), "changes": change_summary(batch, history, as_of)}
+    for name, counts in summaries.items():  # before the append, after which nothing counts as changed
+        counts.write.parquet(f"{state_dir}/summaries/{name}/run={run}")
+
     if n_logged:
         appended.withColumn("date", F.to_date("date_time")).write.mode("append").partitionBy("date").parquet(
             f"{state_dir}/history"
@@ -118,8 +122,8 @@ def refresh(
     return {
         "master": written,
         "appended": appended,
-        "summary": enrichment_summary(batch),
-        "changes": change_summary(batch, history, as_of),
+        "summary": spark.read.parquet(f"{state_dir}/summaries/enrichment/run={run}"),
+        "changes": spark.read.parquet(f"{state_dir}/summaries/changes/run={run}"),
         "version": version,
         "batch": batch,
     }

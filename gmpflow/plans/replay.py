@@ -55,7 +55,6 @@ RUN = "run_at"
 # The five report feeds that one poll fetches.
 FEEDS = ("premium", "subscription", "fund_sme", "fund_mainboard", "price")
 HISTORY_OUT = ["id", "date_time", "ipo_name", "gmp", "sub", "nifty_trend", "vix"]
-MAX_BROADCAST_DAYS = 200_000
 
 
 def poll_runs(payloads: DataFrame, gap: str = "30 minutes") -> DataFrame:
@@ -183,8 +182,6 @@ def bucket_by_cut(history: DataFrame, cuts: DataFrame) -> DataFrame:
     if first_day is None:
         return history.withColumn("c", F.lit(None).cast("timestamp_ntz")).limit(0)
     cal = _cut_calendar(cuts, F.lit(first_day))
-    n_days = cal.count()
-    cal = F.broadcast(cal) if n_days <= MAX_BROADCAST_DAYS else cal
     j = history.withColumn("day", F.to_date("date_time")).join(cal, "day")
     later = F.filter("cs", lambda x: x >= F.col("date_time"))
     c = F.when(F.size(later) > 0, F.get(later, 0)).otherwise(F.col("next_c"))

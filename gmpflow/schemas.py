@@ -91,13 +91,6 @@ TABLES = {
     "feed_catalog": FEED_CATALOG,
 }
 
-# Column names of the record cells that the jobs read, per feed.
-NAME_KEYS = {
-    "premium": ["Name"],
-    "subscription": ["Name"],
-    "fund_sme": ["Company Name", "Company"],
-    "fund_mainboard": ["Company Name", "Company"],
-    "price": ["~IPO"],
-}
+# The record cell that holds the issue size in fundamentals feeds, and the names of those feeds.
 FUND_SIZE_KEY = "Total Issue Amount (Incl.Firm reservations) (Rs.cr.)"
 FUND_FEEDS = ("fund_sme", "fund_mainboard")

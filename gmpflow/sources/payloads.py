@@ -25,8 +25,11 @@ def ts_lit(as_of) -> Column:
 
 
 def distinct_payloads(payloads: DataFrame) -> DataFrame:
-    """One row per payload_id: rows with equal payload_id are exact copies."""
-    return payloads.dropDuplicates(["payload_id"])
+    """One row per payload_id: rows with equal payload_id are exact copies.
+
+    The columns that jobs filter by are part of the key, so that their filters reach the scan.
+    """
+    return payloads.dropDuplicates(["payload_id", "feed", "fetched_at", "http_status"])
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:

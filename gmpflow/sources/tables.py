@@ -44,7 +44,10 @@ def read_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_master(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "ipo_master")
+    """The stored master; columns that it lacks stay absent, so that jobs can tell and name them."""
+    raw = spark.read.parquet(table_path(root, "ipo_master"))
+    stored = T.StructType([field for field in schemas.TABLES["ipo_master"].fields if field.name in raw.columns])
+    return conform_columns(raw, stored)
 
 
 def read_history(spark: SparkSession, root: str) -> DataFrame:
@@ -66,10 +69,6 @@ def read_master_csv(spark: SparkSession, path: str) -> DataFrame:
     return conform_columns(lowered, schemas.IPO_MASTER)
 
 
-def empty_history(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], schemas.GMP_HISTORY)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -26,9 +26,9 @@ from gmpflow import schemas
 from gmpflow.plans import forecast as forecast_plan
 from gmpflow.plans.replay import HISTORY_OUT, poll_runs, replay
 from gmpflow.session import materialize
-from gmpflow.sources.tables import conform_columns
+from gmpflow.sources.tables import conform_columns, path_exists
 from gmpflow.streaming.batches import finished_batches, read_batches, stream_parquet, write_batch
-from gmpflow.streaming.ingest import drop_repeated_payloads
+from gmpflow.streaming.ingest import new_payloads
 
 
 def state_master(spark: SparkSession, state_dir: str, seed_master: DataFrame, below: int | None = None) -> DataFrame:
@@ -50,6 +50,8 @@ def _refresh_batch(state_dir: str, bars: DataFrame, seed_master: DataFrame, seed
                    run_forecast: bool, gap: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        earlier = read_batches(spark, f"{state_dir}/payloads", schemas.FEED_PAYLOADS, below=batch_id)
+        batch = new_payloads(batch, earlier)
         write_batch(batch.select(*schemas.FEED_PAYLOADS.fieldNames()), f"{state_dir}/payloads", batch_id)
         landed = read_batches(spark, f"{state_dir}/payloads", schemas.FEED_PAYLOADS, below=batch_id + 1)
         runs = materialize(poll_runs(landed.filter(F.col("batch_id") == batch_id), gap))
@@ -63,8 +65,7 @@ def _refresh_batch(state_dir: str, bars: DataFrame, seed_master: DataFrame, seed
         write_batch(res["master"], f"{state_dir}/master", batch_id)
         if run_forecast:
             new_master = state_master(spark, state_dir, seed_master, below=batch_id + 1)
-            new_history = state_history(spark, state_dir, seed_history, below=batch_id + 1)
-            forecast_plan.forecast(spark, new_master, new_history, last_run, f"{state_dir}/forecast")
+            forecast_plan.forecast(spark, new_master, last_run, f"{state_dir}/forecast")
 
     return handle
 
@@ -72,11 +73,9 @@ def _refresh_batch(state_dir: str, bars: DataFrame, seed_master: DataFrame, seed
 def start_refresh_stream(spark: SparkSession, landing_path: str, state_dir: str, bars: DataFrame,
                          seed_master: DataFrame, seed_history: DataFrame, max_files_per_trigger: int | None = None,
                          available_now: bool = True, run_forecast: bool = True, gap: str = "30 minutes",
-                         copy_delay: str = "7 days", processing_time: str | None = None):
+                         processing_time: str | None = None):
     """Start the streaming refresh over the payload files landing at ``landing_path``."""
-    stream = drop_repeated_payloads(
-        stream_parquet(spark, landing_path, schemas.FEED_PAYLOADS, max_files_per_trigger), copy_delay
-    )
+    stream = stream_parquet(spark, landing_path, schemas.FEED_PAYLOADS, max_files_per_trigger)
     handler = _refresh_batch(state_dir, bars, seed_master, seed_history, run_forecast, gap)
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", f"{state_dir}/_checkpoint")
     if available_now:
@@ -90,8 +89,6 @@ def read_state(spark: SparkSession, state_dir: str, seed_master: DataFrame, seed
     """The current master, change log and (when a forecast ran) predictions of a streaming refresh."""
     out = {"master": state_master(spark, state_dir, seed_master),
            "history": state_history(spark, state_dir, seed_history)}
-    try:
-        out["predictions"] = forecast_plan.read_predictions(spark, f"{state_dir}/forecast")
-    except Exception:  # no forecast has been written yet
-        out["predictions"] = None
+    written = path_exists(spark, f"{state_dir}/forecast/predictions")
+    out["predictions"] = forecast_plan.read_predictions(spark, f"{state_dir}/forecast") if written else None
     return out

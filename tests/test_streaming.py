@@ -68,6 +68,20 @@ def test_record_ingest_exactly_once_across_restarts(spark):
     assert reasons == [(3, "http"), (4, "bad_json")]
 
 
+def test_payloads_and_copies_may_land_months_late(spark):
+    root = tempfile.mkdtemp(prefix="late-")
+    landing, out, ckpt = (os.path.join(root, x) for x in ("landing", "out", "ckpt"))
+    os.makedirs(landing)
+    # Invented payloads: the third lands two months before the others' time, the fourth is a late copy.
+    rows = [_payload(1, "premium", 0, _body("Acme")), _payload(2, "premium", 60, _body("Beta")),
+            _payload(3, "premium", -60 * 24 * 60, _body("Gamma")), _payload(1, "premium", 0, _body("Acme"))]
+    for i, row in enumerate(rows):
+        _land(spark, landing, [row], schemas.FEED_PAYLOADS, f"poll-{i}")
+        ingest.start_record_ingest(spark, landing, out, ckpt, max_files_per_trigger=1).awaitTermination()
+    expected = feed_records(spark.createDataFrame(rows, schemas.FEED_PAYLOADS))
+    assert _record_key(ingest.read_records(spark, out)) == _record_key(expected)
+
+
 def test_replayed_batch_overwrites_its_output(spark):
     """A batch id written twice (as after a crash before the commit) leaves one copy."""
     from gmpflow.streaming.batches import read_batches, write_batch
