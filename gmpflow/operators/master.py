@@ -33,6 +33,8 @@ def conform_master(master: DataFrame) -> DataFrame:
     Names lose exchange suffixes and fused badges; ``listing_date`` becomes a date
     (``0.0``, empty or other text give null); absent stage is Early; absent numbers 0.
     """
+    absent = [field for field in IPO_MASTER.fields if field.name not in master.columns]
+    master = master.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
     fills = {c: F.coalesce(F.col(c), F.lit(0.0)) for c in ("avg_vix",)}
     out = master.withColumns(
         {

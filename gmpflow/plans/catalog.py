@@ -414,6 +414,13 @@ def price_band_revisions(spark, root):
     return analytics.price_band_revisions(_records(spark, root))
 
 
+def gmp_listing_lead(spark, root):
+    """The premium's lead on each listing; its correlation and mean error are written to a fresh shared folder."""
+    lead = materialize(analytics.gmp_listing_lead(T.read_master(spark, root), T.read_history(spark, root)))
+    analytics.gmp_lead_summary(lead).write.parquet(shared_dir(spark, "gmp-lead-summary"))
+    return lead
+
+
 def listing_lead_time(spark, root):
     return analytics.listing_lead_time(_records(spark, root))
 
