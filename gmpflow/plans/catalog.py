@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gmpflow.operators import analytics, cleaning, enrich, feeds, history, market, master, matching, model, quality
+from gmpflow.operators import analytics, backfill, cleaning, enrich, feeds, history, market, master, matching, model, quality
 from gmpflow.plans import forecast as forecast_plan
 from gmpflow.plans import refresh as refresh_plan
 from gmpflow.session import materialize, shared_dir
@@ -430,6 +430,23 @@ def feed_match_rate(spark, root):
     return analytics.feed_match_rate(pl, P.feed_records(pl))
 
 
+def feed_key_drift(spark, root):
+    return quality.feed_key_drift(_records(spark, root))
+
+
+# --- backfills -------------------------------------------------------------------------
+
+def repair_master(spark, root):
+    """The repaired master, written as a new version with the number of filled values beside it."""
+    state = shared_dir(spark, "repair")
+    repaired = materialize(backfill.repair_master(T.read_master(spark, root), _records(spark, root)))
+    backfill.fill_counts(repaired).write.parquet(f"{state}/fill_counts")
+    written, _ = refresh_plan.write_master_version(spark, repaired, state)
+    return written.select("seq", "name", "issue_price", "ipo_size_cr", "sub_qib", "sub_nii", "sub_retail", "listing_date", "data_stage")
+
+
+def listing_eve_training_set(spark, root):
+    return backfill.listing_eve_training_set(T.read_master(spark, root), T.read_history(spark, root), T.read_bars(spark, root))
 
 
 # --- streaming -------------------------------------------------------------------------
@@ -469,6 +486,20 @@ def refresh_replay(spark, root):
     return spark.read.parquet(f"{state}/master").select(*refresh_plan.MASTER_OUT)
 
 
+def refresh_replay_history(spark, root):
+    """The log rows that replaying all polls appends, also written with the stored log to a fresh shared folder."""
+    from gmpflow.plans import replay as replay_plan
+
+    payloads, log = T.read_payloads(spark, root), T.read_history(spark, root)
+    runs = replay_plan.requested_runs(payloads, T.read_table(spark, root, "feed_polls"))
+    appended = replay_plan.replay(payloads, runs, T.read_bars(spark, root), T.read_master(spark, root), log)["appended"]
+    rows = materialize(appended.join(runs, appended["date_time"] == runs["run_at"]).select("id", "poll_id", *replay_plan.HISTORY_OUT[1:]))
+    out = shared_dir(spark, "history")
+    log.write.parquet(out)
+    rows.select(log.columns).write.mode("append").parquet(out)
+    return rows
+
+
 def refresh_stream(spark, root, max_files_per_trigger: int | None = None):
     """Run the streaming refresh over the landed payloads until caught up; the final master."""
     from gmpflow.streaming import refresh as stream_refresh

@@ -19,11 +19,12 @@ from gmpflow.operators.master import (
     capture_changes,
     change_summary,
     conform_master,
+    fill_defaults,
     reduce_duplicate_names,
     upsert_master,
 )
 from gmpflow.sources.payloads import latest_feed_snapshot, write_quarantine
-from gmpflow.sources.tables import conform_columns
+from gmpflow.sources.tables import conform_columns, read_master_csv
 
 MASTER_OUT = [f.name for f in schemas.MASTER_VERSION.fields]
 
@@ -63,6 +64,26 @@ def read_state_history(spark: SparkSession, state_dir: str) -> DataFrame | None:
     return conform_columns(spark.read.parquet(f"{state_dir}/history"), schemas.GMP_HISTORY)
 
 
+def write_master_version(spark: SparkSession, master: DataFrame, state_dir: str) -> tuple[DataFrame, int]:
+    """Write the master as the next version under ``state_dir``; the written rows and the version's number."""
+    versions = list_versions(spark, f"{state_dir}/master")
+    version = (versions[-1] + 1) if versions else 1
+    out = f"{state_dir}/master/version={version}"
+    master.select(*MASTER_OUT).write.mode("errorifexists").parquet(out)
+    return conform_columns(spark.read.parquet(out), schemas.MASTER_VERSION), version
+
+
+def import_master_csv(spark: SparkSession, path: str, state_dir: str) -> DataFrame:
+    """Take over a master kept as a CSV file as the next stored version.
+
+    Every record becomes a row, repeated names included. Numbers that are empty, NaN or unreadable,
+    or whose column is absent, are 0.
+    """
+    rows = conform_master(read_master_csv(spark, path).withColumn("name", F.coalesce("name", F.lit(""))))
+    rows = rows.withColumn("status", F.coalesce("status", F.lit("")))
+    return write_master_version(spark, fill_defaults(rows), state_dir)[0]
+
+
 def refresh(
     spark: SparkSession,
     payloads: DataFrame,
@@ -102,14 +123,9 @@ def refresh(
     n_logged = appended.count()
 
     prepared = prepare_master(master)
-    new_master = upsert_master(prepared, batch).select(*MASTER_OUT)
-    versions = list_versions(spark, f"{state_dir}/master")
-    version = (versions[-1] + 1) if versions else 1
-    out = f"{state_dir}/master/version={version}"
-    new_master.write.mode("errorifexists").parquet(out)
-    written = conform_columns(spark.read.parquet(out), schemas.MASTER_VERSION)
+    written, version = write_master_version(spark, upsert_master(prepared, batch), state_dir)
     if export_csv:
-        written.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{state_dir}/master_csv/version={version}")
+        written.write.mode("overwrite").option("header", True).csv(f"{state_dir}/master_csv/version={version}")
 
     summaries = {"enrichment": enrichment_summary(batch), "changes": change_summary(batch, history, as_of)}
     for name, counts in summaries.items():  # before the append, after which nothing counts as changed

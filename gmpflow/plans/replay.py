@@ -67,6 +67,15 @@ def poll_runs(payloads: DataFrame, gap: str = "30 minutes") -> DataFrame:
     return s.select(F.col("t").cast("timestamp_ntz").alias(RUN))
 
 
+def requested_runs(payloads: DataFrame, polls: DataFrame) -> DataFrame:
+    """``run_at, poll_id`` for each recorded poll: it runs at the latest fetch time of its payloads.
+
+    Of polls with the same time only the first is a run: the others see the same payloads and change nothing.
+    """
+    fetched = distinct_payloads(payloads).join(polls.select("payload_id", "poll_id").distinct(), "payload_id")
+    return fetched.groupBy("poll_id").agg(F.max("fetched_at").alias(RUN)).groupBy(RUN).agg(F.min("poll_id").alias("poll_id"))
+
+
 def chosen_payloads(parsed: DataFrame, runs: DataFrame) -> DataFrame:
     """Per (run, feed), the readable payload with the greatest (fetched_at, payload_id) at or before the run."""
     marks = readable(parsed).select("feed", F.col("fetched_at").alias("t"), F.lit(0).alias("kind"), "payload_id")

@@ -70,6 +70,8 @@ FEED_CATALOG = T.StructType(
     ]
 )
 
+FEED_POLLS = T.StructType([T.StructField("payload_id", T.LongType()), T.StructField("poll_id", T.LongType())])
+
 PREDICTIONS = T.StructType(
     [
         T.StructField("name", T.StringType()),
@@ -89,6 +91,7 @@ TABLES = {
     "gmp_history": GMP_HISTORY,
     "market_bars": MARKET_BARS,
     "feed_catalog": FEED_CATALOG,
+    "feed_polls": FEED_POLLS,
 }
 
 # The record cell that holds the issue size in fundamentals feeds, and the names of those feeds.

@@ -63,10 +63,20 @@ def read_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_master_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read an exported master CSV; columns are matched by (case-insensitive) name."""
-    raw = spark.read.option("header", True).csv(path)
-    lowered = raw.select([F.col(f"`{c}`").alias(c.lower()) for c in raw.columns])
-    return conform_columns(lowered, schemas.IPO_MASTER)
+    """A master kept as one CSV file, with ``seq`` as each record's place in it.
+
+    Columns are found by name in any case and order; those that the file lacks stay absent, but it must
+    have names. Quoted cells may hold commas, doubled quotes and line breaks, and keep their outer spaces.
+    Such a file can't be split, so one task reads it.
+    """
+    raw = spark.read.options(header=True, multiLine=True, escape='"', emptyValue="").csv(path)
+    found = {c.lower(): c for c in raw.columns}
+    if "name" not in found:
+        raise ValueError(f"{path} has no column of names")
+    stored = T.StructType([field for field in schemas.IPO_MASTER.fields if field.name in found and field.name != "seq"])
+    rows = raw.select(*(F.col(f"`{found[field.name]}`").alias(field.name) for field in stored.fields))
+    whole = {c: F.col(c).try_cast("double") for c in found if c == "sector_bonus"}  # may be written as 1.0
+    return conform_columns(rows.withColumns(whole), stored).withColumn("seq", F.monotonically_increasing_id())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
