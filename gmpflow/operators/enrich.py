@@ -51,6 +51,8 @@ def exact_name_coverage(snapshot: DataFrame) -> DataFrame:
 def snapshot_sides(snapshot: DataFrame) -> dict:
     """Typed sides of one snapshot: premium rows, one subscription row per name, fundamentals, prices.
 
+    ``subscription_links`` maps premium names to subscription names; the other feeds are only searched for the rest.
+
     The snapshot and each side are checkpointed, so the several links and joins that
     read them start from written rows rather than re-parsing the payloads.
     """
@@ -63,15 +65,17 @@ def snapshot_sides(snapshot: DataFrame) -> dict:
     fund = union_fundamentals(snapshot)
     price = normalize_price_feed(snapshot).select("name", "price")
     sides = {"premium": prem, "subscription": sub, "fundamentals": fund, "price": price}
-    return {k: materialize(v) for k, v in sides.items()}
+    sides = {k: materialize(v) for k, v in sides.items()}
+    links = link_names(sides["premium"], sides["subscription"], SUB_CUTOFF).select("name", F.col("matched_name").alias("sub_name"))
+    return {**sides, "subscription_links": materialize(links)}
 
 
 def merge_subscription_fundamentals(snapshot: DataFrame, sides: dict | None = None) -> DataFrame:
     """Size and multiples per premium record: subscription block, else fundamentals, else zeros."""
     sides = sides or snapshot_sides(snapshot)
     prem, sub, fund = sides["premium"], sides["subscription"], sides["fundamentals"]
-    sub_link = link_names(prem, sub, SUB_CUTOFF).select("name", F.col("matched_name").alias("sub_name"))
-    fund_link = link_names(prem, fund, FUND_CUTOFF).select("name", F.col("matched_name").alias("fund_name"))
+    sub_link = sides["subscription_links"]
+    fund_link = link_names(prem.join(sub_link, "name", "left_anti"), fund, FUND_CUTOFF).select("name", F.col("matched_name").alias("fund_name"))
     s = sub.select(F.col("name").alias("sub_name"), F.struct("size_cr", "qib", "nii", "retail").alias("sub_block"))
     f = fund.select(F.col("name").alias("fund_name"), "source_type",
                     F.struct("size_cr", "qib", "nii", "retail").alias("fund_block"))
@@ -97,8 +101,10 @@ def backfill_issue_price(snapshot: DataFrame, sides: dict | None = None) -> Data
     """Issue price: premium if non-zero, else the subscription partner's, else the price feed's, else 0."""
     sides = sides or snapshot_sides(snapshot)
     prem, sub, price = sides["premium"], sides["subscription"], sides["price"]
-    sub_link = link_names(prem, sub, SUB_CUTOFF).select("name", F.col("matched_name").alias("sub_name"))
-    price_link = link_names(prem, price, PRICE_CUTOFF).select("name", F.col("matched_name").alias("price_name"))
+    sub_link = sides["subscription_links"]
+    priced = sub_link.join(sub.where("price != 0").select(F.col("name").alias("sub_name")), "sub_name")
+    missing = prem.where("coalesce(issue_price, 0) = 0").join(priced, "name", "left_anti")
+    price_link = link_names(missing, price, PRICE_CUTOFF).select("name", F.col("matched_name").alias("price_name"))
     j = (
         prem.select("pos", "name", F.col("issue_price").alias("p0"))
         .join(sub_link, "name", "left")

@@ -98,10 +98,11 @@ def union_fundamentals(snapshot_records: DataFrame) -> DataFrame:
     return last.select("name", "source_type", "size_cr", "qib", "nii", "retail", stage.alias("stage"))
 
 
-def normalize_price_feed(records: DataFrame) -> DataFrame:
+def normalize_price_feed(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per price payload, each cleaned name's upper-band price; the last row of a name wins.
 
-    Records with an empty name cell or a price not above 0 are skipped first.
+    Records with an empty name cell or a price not above 0 are skipped first. ``keep`` names
+    columns of the payload to keep.
     """
     price = records.filter(F.col("feed") == "price")
     raw = cell("~IPO")
@@ -110,6 +111,7 @@ def normalize_price_feed(records: DataFrame) -> DataFrame:
         "pos",
         text.clean_name(raw).alias("name"),
         text.parse_price_band(cell("Issue Price (Rs.)"), "to").alias("price"),
+        *keep,
     )
     rows = rows.filter(F.col("price") > 0)
-    return keep_last(rows, ["payload_id", "name"], [F.col("pos")]).select("payload_id", "name", "price")
+    return keep_last(rows, ["payload_id", "name"], [F.col("pos")]).select("payload_id", "name", "price", *keep)

@@ -8,7 +8,7 @@ across bucket edges, so that no task ever holds a whole hot name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gmpflow.functions.numeric import null_if_nan, zero_if_missing
@@ -136,37 +136,55 @@ def late_history_rows(history: DataFrame, delay_seconds: int = 3600, block_rows:
     return late.select("id", "ipo_name", "date_time", lateness.cast("bigint").alias("lateness_seconds"))
 
 
+def _moments(values: str, window: WindowSpec | None = None) -> Column:
+    """Count, mean and sum of squared deviations of the values that aren't null, of a group or over a window."""
+    count, mean, variance = (m if window is None else m.over(window) for m in (F.count(values), F.avg(values), F.var_pop(values)))
+    return F.struct(count.alias("n"), mean.alias("mean"), (variance * count).alias("m2"))
+
+
+def _merge_moments(a: Column, b: Column) -> Column:
+    """The moments of two groups of values taken together; ``b`` must not be empty."""
+    n, step = a["n"] + b["n"], b["mean"] - a["mean"]
+    share = b["n"] / n
+    return F.struct(n.alias("n"), (a["mean"] + step * share).alias("mean"), (a["m2"] + b["m2"] + step * step * a["n"] * share).alias("m2"))
+
+
 def gmp_rolling_volatility(history: DataFrame, days: int = 7) -> DataFrame:
     """For every row, count, mean and sample stddev of its name's GMP over the preceding ``days``.
 
-    The window is the range [t - days, t] (equal times included). Rows are bucketed
-    by ``days``-long periods; each bucket's partition also receives the previous
-    bucket's rows as context, which covers every window exactly.
+    The window is the range [t - days, t] (equal times included). It is put together from the row's own
+    day up to the row, the whole days before, and the end of the day on which the window starts.
+    Every scan is a running one over a single day of a name, so cost grows with the rows and not with
+    the rows in a window, and a name with much of the log is dealt out by day.
     """
-    span = int(days) * 86400
+    day, span = 86400, int(days) * 86400
     secs = F.unix_timestamp(F.col("date_time").cast("timestamp"))
-    base = history.select("id", "ipo_name", secs.alias("t"), null_if_nan("gmp").alias("g"))
-    base = base.withColumn("bucket", F.floor(F.col("t") / F.lit(span)))
-    own = base.withColumn("is_target", F.lit(True))
-    spill = base.withColumn("bucket", F.col("bucket") + 1).withColumn("is_target", F.lit(False))
-    w = Window.partitionBy("ipo_name", "bucket").orderBy("t").rangeBetween(-span, 0)
-    stats = own.unionByName(spill).select(
-        "id",
-        "is_target",
-        F.count("g").over(w).alias("n"),
-        F.avg("g").over(w).alias("mean"),
-        F.stddev_samp("g").over(w).alias("stddev"),
-    )
-    out = stats.filter("is_target")
-    return out.select(
+    base = history.select("id", "ipo_name", secs.alias("t"), null_if_nan("gmp").alias("g")).withColumn("day", F.floor(F.col("t") / day))
+    of_day = Window.partitionBy("ipo_name", "day")
+    upward, downward = (of_day.orderBy(o).rangeBetween(Window.unboundedPreceding, 0) for o in (F.col("t"), F.col("t").desc()))
+
+    running = base.select("id", "ipo_name", "day", "t", _moments("g", upward).alias("until"), _moments("g", downward).alias("rest"))
+    empty = F.lit(None).cast("struct<n: bigint, mean: double, m2: double>")
+    own = running.select("id", "ipo_name", "day", "t", "until", empty.alias("rest"))
+    first_days = running.select(F.lit(None).cast("long").alias("id"), "ipo_name", F.col("day") + int(days), F.col("t") + span, empty, "rest")
+    joined = own.union(first_days).withColumn("rest", F.last("rest", ignorenulls=True).over(downward)).where("until is not null")
+
+    whole = base.groupBy("ipo_name", "day").agg(_moments("g").alias("day_moments"))
+    between = Window.partitionBy("ipo_name").orderBy("day").rangeBetween(1 - int(days), -1)
+    whole = whole.select("ipo_name", "day", F.collect_list("day_moments").over(between).alias("whole_days"))
+
+    parts = F.filter(F.concat("whole_days", F.array("rest", "until")), lambda m: m["n"] > 0)
+    start = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("mean"), F.lit(0.0).alias("m2"))
+    total = joined.join(whole, ["ipo_name", "day"]).select("id", F.aggregate(parts, start, _merge_moments).alias("m"))
+    return total.select(
         "id",
-        "n",
-        F.when(F.col("n") > 0, F.col("mean")).alias("mean"),
-        F.when(F.col("n") >= 2, F.col("stddev")).alias("stddev"),
+        F.col("m.n").alias("n"),
+        F.when(F.col("m.n") > 0, F.col("m.mean")).alias("mean"),
+        F.when(F.col("m.n") >= 2, F.sqrt(F.col("m.m2") / (F.col("m.n") - 1))).alias("stddev"),
     )
 
 
-def replay_change_log(history: DataFrame, bucket: str = "month") -> DataFrame:
+def replay_change_log(history: DataFrame, bucket: str = "day") -> DataFrame:
     """Rows a change-only logger would keep, per name in (date_time, id) order.
 
     Rows with GMP and QIB both 0 are skipped; a row is kept when it is the name's

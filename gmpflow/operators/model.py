@@ -14,7 +14,7 @@ import math
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gmpflow.functions.numeric import zero_if_missing
@@ -131,8 +131,9 @@ def route_predictions(scored: DataFrame, as_of, gain_col: str = "model_gain") ->
     )
 
 
-def fit_forest(train: DataFrame, features=FEATURES, label: str = "gain", partitions: int = 8, **kw) -> PipelineModel:
-    """Fit the forest on a fixed partitioning and row order, so a seed gives one model."""
+def fit_forest(train: DataFrame, features=FEATURES, label: str = "gain", partition_rows: int = 100_000, **kw) -> PipelineModel:
+    """Fit the forest on a partitioning and row order that only the rows decide, so a seed gives one model."""
+    partitions = max(8, -(-train.count() // partition_rows))
     ordered = train.select("seq", *features, label).repartitionByRange(partitions, "seq").sortWithinPartitions("seq")
     assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
     return Pipeline(stages=[assembler, forest(label=label, **kw)]).fit(ordered)
@@ -234,8 +235,12 @@ def holdout_split(master: DataFrame, share: float = 0.2):
     n_hold = int(math.ceil(n * share))
     if n - n_hold < 1 or n_hold < 1:
         return kept, kept.limit(0)
-    # The seq of the first held-out row: an exact quantile by rank, computed distributed.
-    cut_seq = kept.select("seq").orderBy(F.col("seq").desc()).limit(n_hold).agg(F.min("seq")).first()[0]
+    # The seq of the first held-out row: counts of seq ranges tell in which range it lies, and only that one is sorted.
+    ranges = kept.groupBy(F.floor(F.col("seq") / 65536).alias("range")).count()
+    above = F.sum("count").over(Window.orderBy(F.desc("range"))) - F.col("count")
+    place = ranges.withColumn("above", above).where(F.col("above") < n_hold).orderBy("range").first()
+    own = kept.where(F.floor(F.col("seq") / 65536) == place["range"]).select("seq")
+    cut_seq = own.orderBy(F.desc("seq")).limit(n_hold - place["above"]).agg(F.min("seq")).first()[0]
     return kept.filter(F.col("seq") < cut_seq), kept.filter(F.col("seq") >= cut_seq)
 
 
@@ -258,8 +263,6 @@ def rank_feature_importance(master: DataFrame, watch=("nifty_trend_30d", "curren
     )
     model = fit_forest(rows, AUDIT_FEATURES)
     imp = importances(model, AUDIT_FEATURES)
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.col("importance").desc(), F.col("feature"))
     return imp.select("feature", "importance", F.row_number().over(w).cast("int").alias("rank"),
                       (F.col("importance") > 0).alias("used"))

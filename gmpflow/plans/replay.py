@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 
 from gmpflow.functions.numeric import above_zero, zero_if_missing
 from gmpflow.functions.text import keyword_flag
+from gmpflow.operators.asof import running_last
 from gmpflow.operators.enrich import FUND_CUTOFF, PRICE_CUTOFF, SUB_CUTOFF
 from gmpflow.operators.feeds import (
     keep_last,
@@ -83,8 +84,7 @@ def chosen_payloads(parsed: DataFrame, runs: DataFrame) -> DataFrame:
         F.explode(F.array(*[F.lit(f) for f in FEEDS])).alias("feed"),
         F.col(RUN).alias("t"), F.lit(1).alias("kind"), F.lit(None).cast("long").alias("payload_id"),
     )
-    w = Window.partitionBy("feed").orderBy("t", "kind", "payload_id").rowsBetween(Window.unboundedPreceding, 0)
-    tagged = marks.unionByName(run_marks).withColumn("chosen", F.last("payload_id", ignorenulls=True).over(w))
+    tagged = running_last(marks.unionByName(run_marks), F.col("payload_id"), "t", ["t", "kind", "payload_id"], "chosen", ("feed",))
     return tagged.filter((F.col("kind") == 1) & F.col("chosen").isNotNull()).select(
         F.col("t").alias(RUN), "feed", F.col("chosen").alias("payload_id")
     )
@@ -128,9 +128,13 @@ def enrich_runs(payloads: DataFrame, runs: DataFrame, bars: DataFrame) -> DataFr
     sides = run_sides(payloads, runs)
     prem, sub, fund, price = sides["premium"], sides["subscription"], sides["fundamentals"], sides["price"]
     k = [RUN]
-    sub_link = link_names_by(prem, sub, SUB_CUTOFF, k).select(RUN, "name", F.col("matched_name").alias("sub_name"))
-    fund_link = link_names_by(prem, fund, FUND_CUTOFF, k).select(RUN, "name", F.col("matched_name").alias("fund_name"))
-    price_link = link_names_by(prem, price, PRICE_CUTOFF, k).select(RUN, "name", F.col("matched_name").alias("price_name"))
+    sub_link = materialize(link_names_by(prem, sub, SUB_CUTOFF, k).select(RUN, "name", F.col("matched_name").alias("sub_name")))
+    # fundamentals and prices are looked up only where the better sources have nothing
+    without_sub = prem.join(sub_link, [RUN, "name"], "left_anti")
+    fund_link = link_names_by(without_sub, fund, FUND_CUTOFF, k).select(RUN, "name", F.col("matched_name").alias("fund_name"))
+    priced = sub.where("price != 0").select(RUN, F.col("name").alias("sub_name")).join(sub_link, [RUN, "sub_name"])
+    without_price = prem.where("coalesce(issue_price, 0) = 0").join(priced, [RUN, "name"], "left_anti")
+    price_link = link_names_by(without_price, price, PRICE_CUTOFF, k).select(RUN, "name", F.col("matched_name").alias("price_name"))
     s = sub.select(RUN, F.col("name").alias("sub_name"), F.col("price").alias("p1"),
                    F.struct("size_cr", "qib", "nii", "retail").alias("sub_block"))
     f = fund.select(RUN, F.col("name").alias("fund_name"), "source_type",

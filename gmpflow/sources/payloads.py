@@ -145,10 +145,11 @@ def latest_feed_snapshot(payloads: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 def feed_poll_status(catalog: DataFrame, payloads: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """For each expected feed, the state of its latest payload at ``as_of`` and an all-ok flag."""
-    health = payload_health(payloads.filter(F.col("fetched_at") <= ts_lit(as_of)))
-    latest = health.groupBy("feed").agg(
-        F.max_by(F.struct("payload_id", "state", "record_count"), F.struct("fetched_at", "payload_id")).alias("p")
-    )
+    landed = payloads.filter(F.col("fetched_at") <= ts_lit(as_of))
+    last = landed.groupBy("feed").agg(F.max_by("payload_id", F.struct("fetched_at", "payload_id")).alias("payload_id"))
+    # only the bodies of the latest payloads are parsed
+    health = payload_health(landed.join(last, ["feed", "payload_id"], "left_semi"))
+    latest = health.select("feed", F.struct("payload_id", "state", "record_count").alias("p"))
     joined = catalog.select("report_id", "feed").join(latest, "feed", "left")
     state = F.coalesce(F.col("p.state"), F.lit("missing"))
     out = joined.select(
