@@ -30,13 +30,15 @@ MIN_TRAINING_ROWS = 5
 RULE_METHOD = "GMP_Sector_Logic"
 MODEL_METHOD = "AI_Model"
 SECTOR_BONUS_RUPEES = 10.0
+#: Training rows that each leaf of a tree must hold. Of 1, 5, 10 and 20, cross-validation favours 10 and 20, and 10 with few rows.
+LEAF_ROWS = 10
 
 
-def forest(label: str = "gain", seed: int = 42, num_trees: int = 100, max_depth: int = 12) -> RandomForestRegressor:
+def forest(label: str = "gain", seed: int = 42, num_trees: int = 100, max_depth: int = 12, leaf_rows: int = LEAF_ROWS) -> RandomForestRegressor:
     """100 regression trees, every feature considered at every split."""
     return RandomForestRegressor(
         featuresCol="features", labelCol=label, predictionCol="prediction", numTrees=num_trees,
-        featureSubsetStrategy="all", seed=seed, maxDepth=max_depth, maxBins=64, minInstancesPerNode=1,
+        featureSubsetStrategy="all", seed=seed, maxDepth=max_depth, maxBins=64, minInstancesPerNode=leaf_rows,
         subsamplingRate=1.0, bootstrap=True,
     )
 
@@ -133,10 +135,11 @@ def route_predictions(scored: DataFrame, as_of, gain_col: str = "model_gain") ->
 
 def fit_forest(train: DataFrame, features=FEATURES, label: str = "gain", partition_rows: int = 100_000, **kw) -> PipelineModel:
     """Fit the forest on a partitioning and row order that only the rows decide, so a seed gives one model."""
-    partitions = max(8, -(-train.count() // partition_rows))
+    count = train.count()
+    partitions = max(8, -(-count // partition_rows))
     ordered = train.select("seq", *features, label).repartitionByRange(partitions, "seq").sortWithinPartitions("seq")
     assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
-    return Pipeline(stages=[assembler, forest(label=label, **kw)]).fit(ordered)
+    return Pipeline(stages=[assembler, forest(label=label, leaf_rows=max(1, min(LEAF_ROWS, count // 8)), **kw)]).fit(ordered)
 
 
 def importances(model: PipelineModel, features=FEATURES) -> DataFrame:
