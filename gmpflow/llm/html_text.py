@@ -26,7 +26,10 @@ FURNITURE = frozenset(
     "footer masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo promoted related replies search share sharing sidebar "
     "signup social sponsor sponsored subscribe subscription toolbar widget".split()
 )
-_WORD = re.compile(r"[A-Za-z]+")
+#: Of these, the words that mark an article element as a comment; its other words may name the article's topics.
+COMMENTS = frozenset("comment comments replies".split())
+#: A word of a class, id or role. Names such as ``has-sidebar`` or ``no-comments`` tell of a page's layout, not of what is in the element.
+_WORD = re.compile(r"(?<![\w-])(?:has|no|with|without)[-_][\w-]*|([A-Za-z]+)")
 
 
 class Line(NamedTuple):
@@ -44,6 +47,7 @@ class PageLines(HTMLParser):
         self.open: list[tuple[str, int, bool]] = []  # tag, number, whether text in it is left out
         self.pieces: list[str] = []
         self.tags = self.seen = 0
+        self.article = False  # whether the page's first article has begun
 
     def end_line(self) -> None:
         text = " ".join("".join(self.pieces).split())
@@ -65,12 +69,14 @@ class PageLines(HTMLParser):
         if tag == "p":
             self.close_element("p", within=BLOCKS - {"p"})
         inside = any(t in ("article", "main") for t, _, _ in self.open)
+        marks = {w.lower() for name, value in attrs if value and name in ("class", "id", "role") for w in _WORD.findall(value) if w}
         if tag in ("article", "main"):
-            while self.open and self.open[-1][2]:  # furniture that was never closed
-                self.open.pop()
-            out = False
+            out = not marks.isdisjoint(COMMENTS)
+            if not out and not self.article:
+                self.article = True
+                while self.open and self.open[-1][2]:  # furniture that was never closed
+                    self.open.pop()
         else:
-            marks = {w.lower() for name, value in attrs if value and name in ("class", "id", "role") for w in _WORD.findall(value)}
             out = tag in OUTSIDE or tag == "header" and not inside or tag not in ("html", "body") and not marks.isdisjoint(FURNITURE)
         self.seen += 1
         self.open.append((tag, self.seen, out or bool(self.open) and self.open[-1][2]))

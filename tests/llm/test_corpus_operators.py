@@ -241,6 +241,15 @@ def test_main_text_of_pages(spark):
     assert [found[i].text for i in range(2, 7)] == ["", "", "plain < text", "one\ntwo &am", ""] and found[4].n_chars == 12
 
 
+def test_page_layout_names_and_comments_in_articles():
+    # Made-up page: the wrapper's name speaks of a sidebar that it doesn't hold, and comments are articles too.
+    story = "A long line of the story that stands well above all others. " * 3
+    comment = '<div class="comments"><article class="comment">First!</article><article>Nice story, thanks.</article></div>'
+    body = f'<div class="page has-sidebar no-comments"><div class="ad">Buy now<article class="post tag-social"><p>{story}</p><p>End.</p></article>{comment}</div>'
+    assert html_text.main_text(body) == f"{story.strip()}\nEnd."
+    assert html_text.main_text(f'<div class="has-sidebar"><p>{story}</p></div><div class="sidebar"><p>{story}</p></div>') == story.strip()
+
+
 def test_empty_tables(spark, docs, tmp_path):
     none, pages = docs.limit(0), spark.createDataFrame([], "page_id long, url string, html string")
     assert near_duplicates.near_duplicate_groups(none).count() == 0
