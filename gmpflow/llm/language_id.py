@@ -109,7 +109,8 @@ def train_language_model(
     named = usable.select(F.col(id_column).cast("long").alias("doc_id"), F.col(language_column).alias("lang"))
     # hashes are spread evenly, so about twice the texts wanted lie below this bound, however many a language has
     bound = 2.0**64 * 2 * (landmarks + examples) / F.col("count") - 2.0**63
-    low = named.join(named.groupBy("lang").count(), "lang").where(F.xxhash64("doc_id") <= bound)
+    counts = F.broadcast(named.groupBy("lang").count())  # a row for each language, of which the model holds whole texts
+    low = named.join(counts, "lang").where(F.xxhash64("doc_id") <= bound)
     chosen = low.select("doc_id", "lang").withColumn("place", F.row_number().over(by_hash))
     chosen = chosen.where(F.col("place") <= landmarks + examples).dropDuplicates(["doc_id"])
     texts = _rows(usable, id_column, text_column).join(F.broadcast(chosen), "doc_id")  # at most landmarks + examples ids of each language
