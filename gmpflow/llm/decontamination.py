@@ -25,7 +25,7 @@ BENCHMARK_BYTES = 256 << 20
 
 def windows(text: bytes, words: int) -> set[str]:
     """All runs of ``words`` normalised words, or the whole sequence of a shorter text, with spaces around."""
-    found = text.translate(_NORMAL).decode("latin-1").split()
+    found = [word.decode("latin-1") for word in text.translate(_NORMAL).split()]  # str.split also cuts inside characters such as à
     return {f" {' '.join(found[i : i + words])} " for i in range(max(1, len(found) - words + 1))} if found else set()
 
 

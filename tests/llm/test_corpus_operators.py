@@ -80,7 +80,12 @@ def test_near_duplicates_without_ids(spark):
 
 
 def test_benchmark_items_equal_a_plain_search(spark, docs, texts):
+    # made-up passages with characters whose bytes are white space in Latin-1
+    foreign = ["voilà déjà le mot à dire à tous là où il va", "хор поёт в холодных хатах о том как хорошо дома и тихо", "全角 文字 入 力 中 文 字 符 在 这 里 吗"]
+    docs = docs.union(spark.createDataFrame([(len(texts) + i, f"{words(random.Random(i), 9)} {t} end", "x") for i, t in enumerate(foreign)], docs.schema))
+    texts = texts + [f"{words(random.Random(i), 9)} {t} end" for i, t in enumerate(foreign)]
     items = [(1, texts[20]), (2, " ".join(texts[30].split()[5:18])), (3, "a"), (4, None), (5, "--"), (1, texts[20]), (None, texts[40])]
+    items += [(6 + i, t) for i, t in enumerate(foreign)]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     cut = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").translate(LOWER))
     found = rows_by_id(decontamination.find_benchmark_items(docs, benchmark))
@@ -96,6 +101,7 @@ def test_benchmark_items_equal_a_plain_search(spark, docs, texts):
         row = found[i]
         assert (row.n_words, row.n_hit, row["items"]) == (len(own), len(hit), sorted(names))
         assert [w for a, b in row.spans for w in cut(text[a:b])] == [own[k] for k in sorted(hit)]
+    assert all(str(6 + i) in found[len(texts) - len(foreign) + i]["items"] for i in range(len(foreign)))
 
 
 def test_an_empty_benchmark_finds_nothing(spark, docs):
