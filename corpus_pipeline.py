@@ -19,9 +19,17 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(dropped.select("doc_id").dropna().distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
-def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents in a language that the classifier names; those without any letter go."""
-    model = language_id.train_language_model(docs)
+def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str, labelled: DataFrame | None = None) -> DataFrame:
+    """Keep documents in a language that the classifier names; those without any letter go.
+
+    The classifier learns from ``labelled``, or else from the documents that have a ``lang``. If there
+    are none, as in a raw crawl, no language can be named, and all documents with a letter stay.
+    """
+    if labelled is None and "lang" in docs.columns:
+        labelled = docs
+    model = language_id.train_language_model(labelled) if labelled is not None else None
+    if model is None or not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_id.identify_languages(docs, model)
     return _without(docs.where("text is not null"), found.where(F.col("lang_pred") == language_id.UNKNOWN))
 
@@ -51,11 +59,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the stored documents, each to what the one before it wrote."""
+def run(spark: SparkSession, sf_dir: str, labelled: DataFrame | None = None) -> DataFrame:
+    """Apply all stages to the stored documents, each to what the one before it wrote.
+
+    ``labelled`` holds texts of known language (``doc_id, text, lang``) for documents that have no ``lang`` of their own.
+    """
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for name, stage in STAGES:
         folder = shared_dir(spark, name.lower().replace(" ", "-"))
-        stage(spark, docs, sf_dir).write.parquet(folder)
+        options = {"labelled": labelled} if stage is known_language else {}
+        stage(spark, docs, sf_dir, **options).write.parquet(folder)
         docs = spark.read.parquet(folder)
     return docs
