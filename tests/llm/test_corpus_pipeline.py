@@ -8,6 +8,11 @@ from tests.llm.test_corpus_operators import words
 SCHEMA = "doc_id long, text string, lang string"
 
 
+def stored(spark, rows, folder):
+    spark.createDataFrame(rows, SCHEMA).repartition(3).write.parquet(str(folder))
+    return spark.read.parquet(str(folder))
+
+
 def kept(df):
     return sorted((row.doc_id, row.text) for row in df.collect())
 
@@ -21,5 +26,25 @@ def test_documents_without_language_labels_stay(spark, tmp_path):
 
 def test_languages_are_learned_from_a_separate_table(spark, tmp_path):
     labelled = spark.createDataFrame([(i, words(random.Random(i), 20), "aa") for i in range(30)], SCHEMA)
-    docs = spark.createDataFrame([(1, "some plain words", None), (3, "12 !?", None)], SCHEMA)
+    docs = stored(spark, [(1, "some plain words", None), (3, "12 !?", None)], tmp_path / "documents")
     assert kept(corpus_pipeline.known_language(spark, docs, str(tmp_path), labelled)) == [(1, "some plain words")]
+
+
+def test_stages_decide_for_each_row(spark, tmp_path):
+    one, two, three, passage = (words(random.Random(i), 40) for i in range(4))
+    near = one + " more"
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(None, near), (7, one), (7, two), (None, two), (None, three), (8, three + " " + passage), (8, "clean words"), (None, passage), (9, "12"), (9, "letters")]
+    docs = stored(spark, [(i, t, "aa") for i, t in rows], tmp_path / "documents")
+    assert kept(corpus_pipeline.known_language(spark, docs, str(tmp_path)).where("doc_id = 9")) == [(9, "letters")]
+    groups = kept(corpus_pipeline.one_of_each_group(spark, docs.where("doc_id is null or doc_id = 7"), str(tmp_path)).fillna(-1, "doc_id"))
+    assert groups == sorted([(7, one), (7, two), (-1, three), (-1, passage)])
+    clean = kept(corpus_pipeline.without_benchmark(spark, docs.where("doc_id is null or doc_id = 8"), str(tmp_path)).fillna(-1, "doc_id"))
+    assert clean == sorted([(-1, near), (-1, two), (-1, three), (8, "clean words")])
+
+
+def test_rows_without_words_are_joined_by_id_and_text(spark, tmp_path):
+    rows = [(1, ""), (1, ""), (1, " "), (2, ""), (2, None), (2, None), (3, "a b"), (1, "a B")]
+    docs = stored(spark, [(i, t, "aa") for i, t in rows], tmp_path / "documents")
+    found = corpus_pipeline.one_of_each_group(spark, docs, str(tmp_path)).select("doc_id", "text").collect()
+    assert sorted(map(tuple, found), key=str) == sorted([(1, ""), (1, " "), (1, "a B"), (2, ""), (2, None)], key=str)
