@@ -36,6 +36,7 @@ class Line(NamedTuple):
     text: str
     tags: int
     path: tuple[int, ...]  # the numbers of the elements around it, from the outside
+    linked: bool  # whether all its text is in links
 
 
 class PageLines(HTMLParser):
@@ -45,6 +46,8 @@ class PageLines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self.open: list[tuple[str, int, bool]] = []  # tag, number, whether text in it is left out
+        self.articles: set[int] = set()  # the numbers of article and main elements
+        self.link = self.plain = False  # whether a link is open, and whether the line has text outside links
         self.pieces: list[str] = []
         self.tags = self.seen = 0
         self.article = False  # whether the page's first article has begun
@@ -52,9 +55,9 @@ class PageLines(HTMLParser):
     def end_line(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text:
-            self.lines.append(Line(text, self.tags, tuple(number for _, number, _ in self.open)))
+            self.lines.append(Line(text, self.tags, tuple(number for _, number, _ in self.open), not self.plain))
             self.tags = 0
-        self.pieces = []
+        self.pieces, self.plain = [], False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -64,6 +67,7 @@ class PageLines(HTMLParser):
             if tag == "br":
                 self.pieces.append(" ")
             return
+        self.link = self.link or tag == "a"
         if tag not in BLOCKS and tag not in OUTSIDE:
             return
         if tag == "p":
@@ -79,6 +83,8 @@ class PageLines(HTMLParser):
         else:
             out = tag in OUTSIDE or tag == "header" and not inside or tag not in ("html", "body") and not marks.isdisjoint(FURNITURE)
         self.seen += 1
+        if tag in ("article", "main"):
+            self.articles.add(self.seen)
         self.open.append((tag, self.seen, out or bool(self.open) and self.open[-1][2]))
 
     def close_element(self, tag: str, within: frozenset[str] = frozenset()) -> None:
@@ -91,6 +97,7 @@ class PageLines(HTMLParser):
                 return
 
     def handle_endtag(self, tag: str) -> None:
+        self.link = self.link and tag != "a"
         if tag in BLOCKS:
             self.end_line()
         if tag in BLOCKS or tag in OUTSIDE:
@@ -99,15 +106,18 @@ class PageLines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][2]):
             self.pieces.append(data)
+            self.plain = self.plain or not self.link and not data.isspace()
 
 
-def content_lines(lines: list[Line], sigma: float = 1.0, share: float = 0.9) -> list[str]:
+def content_lines(lines: list[Line], articles: set[int], sigma: float = 1.0, share: float = 0.9) -> list[str]:
     """The lines of the region with most of the text that stands out.
 
     The number of characters for each tag is smoothed over neighbouring lines with a
     Gaussian kernel, so that a short paragraph between long ones counts with them. Lines above
     the threshold, half the mean, form clusters. The innermost element that holds ``share`` of the
-    clusters' text is the region, and all its lines are content, short ones too.
+    clusters' text is the region, and all its lines are content, short ones too. An element in
+    ``articles`` is never narrowed further. Without one, lines outside the region are content too,
+    such as a headline or a last section, unless they are nothing but links.
     """
     if not lines:
         return []
@@ -119,13 +129,15 @@ def content_lines(lines: list[Line], sigma: float = 1.0, share: float = 0.9) ->
     clustered = smooth >= smooth.mean() / 2
     region: tuple[int, ...] = ()
     while True:
+        if region and region[-1] in articles:
+            return [line.text for line in lines if line.path[: len(region)] == region]
         depth, inside = len(region), {}
         for line, size, own in zip(lines, sizes.tolist(), clustered.tolist()):
             if own and len(line.path) > depth and line.path[:depth] == region:
                 inside[line.path[depth]] = inside.get(line.path[depth], 0) + size
         best = max(inside, key=inside.__getitem__, default=None)
         if best is None or inside[best] < share * sizes[clustered].sum() or not any(line.path[: depth + 1] == (*region, best) and len(line.path) > depth + 1 for line in lines):
-            return [line.text for line in lines if line.path[:depth] == region]
+            return [line.text for line in lines if line.path[:depth] == region or not line.linked]
         region = (*region, best)
 
 
@@ -135,7 +147,7 @@ def main_text(html: str) -> str:
     page.feed(html)
     page.close()
     page.end_line()
-    return "\n".join(content_lines(page.lines))
+    return "\n".join(content_lines(page.lines, page.articles))
 
 
 def extract_main_text(pages: DataFrame, id_column: str = "page_id", html_column: str = "html") -> DataFrame:

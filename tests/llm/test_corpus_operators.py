@@ -256,6 +256,14 @@ def test_page_layout_names_and_comments_in_articles():
     assert html_text.main_text(f'<div class="has-sidebar"><p>{story}</p></div><div class="sidebar"><p>{story}</p></div>') == story.strip()
 
 
+def test_headlines_and_sections_beside_the_body_stay():
+    story = "A long line of the story that stands well above all others."
+    inner = f"<h1>Headline</h1><p>Intro.</p><div class='body'>{f'<p>{story}</p>' * 20}</div><div><p>Last section.</p></div>"
+    want = "\n".join(["Headline", "Intro.", *[story] * 20, "Last section."])
+    for tag in ("article", "main", "div"):
+        assert html_text.main_text(f"<body><ul><li><a href='/'>Home</a></li></ul><{tag}>{inner}</{tag}></body>") == want
+
+
 def test_empty_tables(spark, docs, tmp_path):
     none, pages = docs.limit(0), spark.createDataFrame([], "page_id long, url string, html string")
     assert near_duplicates.near_duplicate_groups(none).count() == 0
