@@ -18,7 +18,7 @@ BLOCKS = frozenset(
     "header hr html legend li main menu nav ol option p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 #: Elements that never hold article text, and those that have no end tag.
-OUTSIDE = frozenset("aside button canvas datalist dialog footer form head iframe menu nav noscript object script select style svg template textarea title".split())
+OUTSIDE = frozenset("aside button canvas datalist dialog footer head iframe menu nav noscript object script select style svg template textarea title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Words in a class, id or role that mark page furniture and reader comments.
 FURNITURE = frozenset(
@@ -28,6 +28,12 @@ FURNITURE = frozenset(
 )
 #: Of these, the words that mark an article element as a comment; its other words may name the article's topics.
 COMMENTS = frozenset("comment comments replies".split())
+#: Words that always tell what an element holds. Others may also be part of a layout's or a topic's name.
+CERTAIN = COMMENTS | frozenset("ad ads advert advertisement advertising adverts consent cookie cookies disqus promoted sponsored".split())
+#: Names that only tell how a part of a page was built; the text in them counts in full against the rest.
+BUILT = frozenset(["<form>", "widget"])
+#: Characters of a line that is a paragraph, not a label or a menu entry.
+PARAGRAPH = 80
 #: A word of a class, id or role. Names such as ``has-sidebar`` or ``no-comments`` tell of a page's layout, not of what is in the element.
 _WORD = re.compile(r"(?<![\w-])(?:has|no|with|without)[-_][\w-]*|([A-Za-z]+)")
 
@@ -37,6 +43,7 @@ class Line(NamedTuple):
     tags: int
     path: tuple[int, ...]  # the numbers of the elements around it, from the outside
     linked: bool  # whether all its text is in links
+    names: frozenset[str]  # names around it that may mark furniture
 
 
 class PageLines(HTMLParser):
@@ -46,16 +53,20 @@ class PageLines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self.open: list[tuple[str, int, bool]] = []  # tag, number, whether text in it is left out
+        self.names: dict[int, frozenset[str]] = {}  # names that may mark furniture, by number of element
         self.articles: set[int] = set()  # the numbers of article and main elements
         self.link = self.plain = False  # whether a link is open, and whether the line has text outside links
         self.pieces: list[str] = []
         self.tags = self.seen = 0
         self.article = False  # whether the page's first article has begun
 
+    def around(self) -> frozenset[str]:
+        return self.names[self.open[-1][1]] if self.open else frozenset()
+
     def end_line(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text:
-            self.lines.append(Line(text, self.tags, tuple(number for _, number, _ in self.open), not self.plain))
+            self.lines.append(Line(text, self.tags, tuple(number for _, number, _ in self.open), not self.plain, self.around()))
             self.tags = 0
         self.pieces, self.plain = [], False
 
@@ -68,23 +79,27 @@ class PageLines(HTMLParser):
                 self.pieces.append(" ")
             return
         self.link = self.link or tag == "a"
-        if tag not in BLOCKS and tag not in OUTSIDE:
+        label = tag in ("label", "legend") and "<form>" in self.around()
+        if tag not in BLOCKS and tag not in OUTSIDE and not label:
             return
         if tag == "p":
             self.close_element("p", within=BLOCKS - {"p"})
         inside = any(t in ("article", "main") for t, _, _ in self.open)
         marks = {w.lower() for name, value in attrs if value and name in ("class", "id", "role") for w in _WORD.findall(value) if w}
+        names: frozenset[str] = frozenset()
         if tag in ("article", "main"):
             out = not marks.isdisjoint(COMMENTS)
             if not out and not self.article:
                 self.article = True
-                while self.open and self.open[-1][2]:  # furniture that was never closed
+                while self.open and (self.open[-1][2] or self.around()):  # furniture that was never closed
                     self.open.pop()
         else:
-            out = tag in OUTSIDE or tag == "header" and not inside or tag not in ("html", "body") and not marks.isdisjoint(FURNITURE)
+            names = frozenset(marks & FURNITURE if tag not in ("html", "body") else ()) | ({"<form>"} if tag == "form" else set())
+            out = label or tag in OUTSIDE or tag == "header" and not inside or not names.isdisjoint(CERTAIN)
         self.seen += 1
         if tag in ("article", "main"):
             self.articles.add(self.seen)
+        self.names[self.seen] = self.around() | names
         self.open.append((tag, self.seen, out or bool(self.open) and self.open[-1][2]))
 
     def close_element(self, tag: str, within: frozenset[str] = frozenset()) -> None:
@@ -100,7 +115,7 @@ class PageLines(HTMLParser):
         self.link = self.link and tag != "a"
         if tag in BLOCKS:
             self.end_line()
-        if tag in BLOCKS or tag in OUTSIDE:
+        if tag in BLOCKS or tag in OUTSIDE or tag == "label":
             self.close_element(tag)
 
     def handle_data(self, data: str) -> None:
@@ -109,6 +124,27 @@ class PageLines(HTMLParser):
             self.plain = self.plain or not self.link and not data.isspace()
 
 
+def without_furniture(lines: list[Line]) -> list[Line]:
+    """The lines less those in elements named as furniture, unless a name stands on much of the page's paragraphs.
+
+    Text under a name counts a quarter against the paragraphs outside it, as it is likely to be furniture. Forms
+    and widgets may hold any part of a page, so a tenth of the other paragraphs is enough for them.
+    """
+    sizes = [len(line.text) if len(line.text) >= PARAGRAPH and not line.linked else 0 for line in lines]
+    furniture = set()
+    for name in frozenset().union(*(line.names for line in lines)):
+        own = sum(size for line, size in zip(lines, sizes) if name in line.names)
+        if not own or own * (10 if name in BUILT else 0.25) < sum(sizes) - own:
+            furniture.add(name)
+    kept, tags = [], 0
+    for line in lines:
+        tags += line.tags
+        if line.names.isdisjoint(furniture):
+            kept.append(line._replace(tags=tags))
+            tags = 0
+    return kept
+
+
 def content_lines(lines: list[Line], articles: set[int], sigma: float = 1.0, share: float = 0.9) -> list[str]:
     """The lines of the region with most of the text that stands out.
 
@@ -147,7 +183,7 @@ def main_text(html: str) -> str:
     page.feed(html)
     page.close()
     page.end_line()
-    return "\n".join(content_lines(page.lines, page.articles))
+    return "\n".join(content_lines(without_furniture(page.lines), page.articles))
 
 
 def extract_main_text(pages: DataFrame, id_column: str = "page_id", html_column: str = "html") -> DataFrame:
@@ -155,7 +191,7 @@ def extract_main_text(pages: DataFrame, id_column: str = "page_id", html_column:
 
     ``text`` is the article without menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles
     and reader comments. Character references are decoded, white space inside a block becomes one space, and
-    blocks are joined in page order by a line break. Nothing is cut short. Null or empty html, and pages without
+    blocks are joined in page order by a line break. Of a form that holds the page's paragraphs, only controls and labels go. Nothing is cut short. Null or empty html, and pages without
     text outside their furniture, give an empty text. Rows are independent, so repeated rows give repeated results.
     """
 

@@ -264,6 +264,17 @@ def test_headlines_and_sections_beside_the_body_stay():
         assert html_text.main_text(f"<body><ul><li><a href='/'>Home</a></li></ul><{tag}>{inner}</{tag}></body>") == want
 
 
+def test_forms_and_widgets_around_the_story_stay():
+    # Made-up pages as site builders write them: one form around everything, and each block a widget.
+    story = "A long line of the story that stands well above all others, and goes on for some more words."
+    body = f"<h1>Headline</h1><p>{story}</p><p>Short.</p><p>{story}</p>"
+    form = f'<form id="aspnetForm"><nav>Menu</nav><div>{body}</div><label>Mail</label><input><button>Send</button><div class="sidebar"><p>{story}</p></div></form>'
+    assert html_text.main_text(f"<body>{form}</body>") == f"Headline\n{story}\nShort.\n{story}"
+    widgets = "".join(f'<div class="elementor-widget-text-editor">{part}</div>' for part in ("<h2>Part</h2>", f"<p>{story}</p>", f"<p>{story}</p>"))
+    for tag in ("article", "div"):
+        assert html_text.main_text(f"<{tag}><p>{story}</p>{widgets}</{tag}><form><p>Your name</p></form>").startswith(f"{story}\nPart\n{story}\n{story}")
+
+
 def test_empty_tables(spark, docs, tmp_path):
     none, pages = docs.limit(0), spark.createDataFrame([], "page_id long, url string, html string")
     assert near_duplicates.near_duplicate_groups(none).count() == 0
