@@ -6,79 +6,114 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gmpflow.llm.words import grouped, utf8
-
-#: Both models predict each byte from the two before it. Their shared vocabulary is all 256 bytes, so no token is
-#: unknown to either, and a model never has more than 256 ** 3 entries (64 MB).
-SYMBOLS, ENTRIES = 256, 256**3
-
-
-def trigrams(text: bytes) -> np.ndarray:
-    """Each byte with the two before it as one integer; two line feeds stand before the text."""
-    data = np.frombuffer(b"\n\n" + text, dtype=np.uint8).astype(np.int64)
-    return data[:-2] << 16 | data[1:-1] << 8 | data[2:]
-
-
-def losses(counts: np.ndarray, strength: float) -> np.ndarray:
-    """The negative log-probability, in bits, of each trigram's last byte.
-
-    A context's estimate is mixed with that of the context one byte shorter, which weighs as much
-    as ``strength`` observations; below the shortest, all bytes are equally likely.
-    """
-    cube = counts.reshape(SYMBOLS, SYMBOLS, SYMBOLS)
-    estimate = np.full(SYMBOLS, 1 / SYMBOLS)
-    for level in (cube.sum(axis=(0, 1)), cube.sum(axis=0), cube):
-        total = level.sum(axis=-1, keepdims=True) + strength
-        estimate = ((level + strength * estimate) / total).astype(np.float32)
-    return -np.log2(estimate).reshape(-1)
+from gmpflow.llm.words import LOWER, NOT_SPACE, grouped, mix, utf8, word_hashes, word_spans
+from gmpflow.session import shared_dir
+
+#: N-grams that make up more than this part of all are sent to the workers, so there are never more than a million.
+COMMON = 1e-6
+#: N-grams that a counting task holds before it gives their sums on.
+HELD = 4_000_000
+
+
+def ngrams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of all lower-cased (A-Z) words and pairs of neighbouring words, each one's text, and the words of each text."""
+    joined = np.frombuffer(b" ".join(texts).translate(LOWER), dtype=np.uint8)
+    starts, ends = word_spans(joined, NOT_SPACE)
+    hashes = word_hashes(joined, starts, ends)
+    sizes = np.diff(np.searchsorted(starts, np.cumsum([0, *(len(t) + 1 for t in texts)])))
+    owners = np.repeat(np.arange(len(texts)), sizes)
+    inside = owners[1:] == owners[:-1]
+    pairs = mix(hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:])[inside]
+    return np.concatenate([hashes, pairs]).view(np.int64), np.concatenate([owners, owners[1:][inside]]), sizes
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def summed() -> pa.RecordBatch:
+        found, at = np.unique(np.concatenate([g for g, _ in held]), return_inverse=True)
+        target = np.bincount(at, weights=np.concatenate([t for _, t in held]), minlength=len(found)).astype(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.bincount(at, minlength=len(found)) - target), pa.array(target)], names=["ngram", "background", "target"])
+
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+    for batch in batches:
+        done = 0
+        marks = np.array(batch.column("target").to_pylist(), dtype=bool)
+        for texts in grouped(utf8(batch.column("text"))):
+            grams, owners, _ = ngrams(texts)
+            held.append((grams, marks[done + owners]))
+            done += len(texts)
+            if sum(len(g) for g, _ in held) >= HELD:
+                yield summed()
+                held = []
+    if held:
+        yield summed()
 
 
 def cross_entropy_differences(docs: DataFrame, target_ids: DataFrame, strength: float = 20.0, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``doc_id, n_tokens, target_loss, background_loss, score`` for every row of ``docs``.
 
-    The target model counts the texts whose ids are in ``target_ids``, the background model all other
-    texts; both count all of them. Losses are bits for each byte, and ``score`` is the target's less the
-    background's: the lower, the more a text is like the target. Null and empty texts have no
-    tokens and null losses. A row without an id belongs to the background. Repeated rows count as often as they come.
+    The target model counts the words and word pairs of the texts whose ids are in ``target_ids``, the background
+    model those of all other texts; both count all of them, over one vocabulary. Each n-gram is also given
+    ``strength`` observations that are dealt to both models by their sizes, so rare ones tell little.
+    Losses are bits for each n-gram, and ``score`` is the target's less the background's: the lower, the more a text
+    is like the target. ``n_tokens`` counts words. Null and empty texts have none, and null losses. A row without an id
+    belongs to the background. Repeated rows count as often as they come.
+
+    The counts grow with the texts and stay a table. Rare n-grams of each text are joined with it; the few common
+    ones, which would crowd single tasks of that join, are looked up where the text is read.
     """
+    spark = docs.sparkSession
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     targets = target_ids.select(F.col(id_column).cast("long").alias("doc_id")).dropna().distinct().withColumn("target", F.lit(True))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, ENTRIES), dtype=np.uint32)
-        for batch in batches:
-            for text, target in zip(utf8(batch.column("text")), batch.column("target").to_pylist()):
-                np.add.at(counts[int(target)], trigrams(text), 1)
-        seen = np.flatnonzero(counts.any(axis=0))
-        for i in range(0, len(seen), 1 << 16):
-            part = seen[i : i + (1 << 16)]
-            columns = [pa.array(part, pa.int64()), *(pa.array(counts[k][part], pa.int64()) for k in (0, 1))]
-            yield pa.RecordBatch.from_arrays(columns, names=["trigram", "background", "target"])
-
     # target ids grow with the corpus, so the join is a shuffled one at every size
     marked = rows.join(targets.hint("merge"), "doc_id", "left").select("text", F.coalesce("target", F.lit(False)).alias("target"))
-    counted = marked.mapInArrow(count, "trigram long, background long, target long").groupBy("trigram").agg(F.sum("background").alias("background"), F.sum("target").alias("target"))
-    gathered = counted.toPandas()  # no more rows than there are trigrams of bytes
-    models = []
-    for kind in ("target", "background"):
-        cube = np.zeros(ENTRIES, dtype=np.float32)
-        cube[gathered["trigram"].to_numpy(dtype=np.int64)] = gathered[kind].to_numpy()
-        models.append(losses(cube, strength).astype(np.float16))
-    sent = docs.sparkSession.sparkContext.broadcast(models)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target, background = sent.value
+    folder = shared_dir(spark, "ngram-counts")
+    counted = marked.mapInArrow(_count, "ngram long, background long, target long").groupBy("ngram")
+    counted.agg(F.sum("background").alias("background"), F.sum("target").alias("target")).write.parquet(folder)
+    counts = spark.read.parquet(folder)
+
+    known, background, target = (x or 0 for x in counts.agg(F.count("*"), F.sum("background"), F.sum("target")).first())
+    total = background + target
+
+    def loss(kind: str, size: int) -> Column:
+        prior = strength * (size + 1) / (total + 2)
+        return -F.log2((F.col(kind) + prior) / (size + prior * max(1, known)))
+
+    is_common = F.col("background") + F.col("target") > COMMON * total
+    losses = [loss("target", target).alias("ours"), loss("background", background).alias("theirs")]
+    common = counts.where(is_common).select("ngram", *losses).orderBy("ngram").toPandas()  # at most 1 / COMMON rows
+    sent = spark.sparkContext.broadcast([common[c].to_numpy() for c in ("ngram", "ours", "theirs")])
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each text with the sums of its common n-grams, and one for each of its rare n-grams."""
+        names, ours, theirs = sent.value
         for batch in batches:
             done = 0
             for texts in grouped(utf8(batch.column("text"))):
-                found = [(len(t), *(float(m[codes].mean(dtype=np.float64)) for m in (target, background))) if len(codes := trigrams(t)) else (0, None, None) for t in texts]
-                size, ours, theirs = zip(*found)
-                columns = [pa.array(size, pa.int64()), pa.array(ours, pa.float64()), pa.array(theirs, pa.float64())]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(done, len(texts)), *columns], names=["doc_id", "n_tokens", "target_loss", "background_loss"])
-                done += len(texts)
-
-    scored = rows.mapInArrow(score, "doc_id long, n_tokens long, target_loss double, background_loss double")
+                grams, owners, sizes = ngrams(texts)
+                at = np.minimum(np.searchsorted(names, grams), max(0, len(names) - 1))
+                hit = names[at] == grams if len(names) else np.zeros(len(grams), dtype=bool)
+                sums = [np.bincount(owners[hit], weights=x[at[hit]], minlength=len(texts)) for x in (ours, theirs)]
+                number = batch.column("row").slice(done, len(texts)).to_numpy()
+                rare, n = int((~hit).sum()), len(texts)
+                head = [batch.column("doc_id").slice(done, n), pa.array(sizes, pa.int64()), pa.array(sums[0], pa.float64()), pa.array(sums[1], pa.float64())]
+                # the number spread over all integers takes the place of an n-gram, so these rows go to all tasks alike
+                yield pa.RecordBatch.from_arrays([pa.array(number), pa.array(mix(number.astype(np.uint64)).view(np.int64)), *head], names=columns)
+                if rare:
+                    empty = [pa.nulls(rare, kind) for kind in (pa.int64(), pa.int64(), pa.float64(), pa.float64())]
+                    yield pa.RecordBatch.from_arrays([pa.array(number[owners[~hit]]), pa.array(grams[~hit]), *empty], names=columns)
+                done += n
+
+    columns = ["row", "ngram", "doc_id", "n_tokens", "ours_common", "theirs_common"]
+    parts = rows.withColumn("row", F.monotonically_increasing_id()).mapInArrow(look_up, "row long, ngram long, doc_id long, n_tokens long, ours_common double, theirs_common double")
+    # counts are small and so take less room in the exchange than losses
+    joined = parts.join(counts.where(~is_common).hint("merge"), "ngram", "left").select(*columns, *losses)
+    summed = lambda own, shared: F.sum(F.when(F.col("n_tokens").isNull(), F.col(own)).otherwise(F.col(shared)))
+    found = joined.groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"), summed("ours", "ours_common").alias("ours"), summed("theirs", "theirs_common").alias("theirs")
+    )
+    size = F.when(F.col("n_tokens") > 0, 2 * F.col("n_tokens") - 1)  # words and pairs
+    scored = found.select("doc_id", "n_tokens", (F.col("ours") / size).alias("target_loss"), (F.col("theirs") / size).alias("background_loss"))
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))

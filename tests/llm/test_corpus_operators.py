@@ -9,6 +9,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -207,30 +208,38 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in language_id.identify_languages(spark.createDataFrame(others, schema), nothing).collect()} == {"und"}
 
 
-def test_cross_entropy_difference_equals_a_plain_model(spark, docs, texts):
+@pytest.mark.parametrize("common", [1e-5, 0.002, 1])
+def test_cross_entropy_difference_equals_a_plain_model(spark, docs, texts, common, monkeypatch):
+    monkeypatch.setattr(domain_scores, "COMMON", common)  # all, some or no n-grams are looked up without the join
     targets = spark.createDataFrame([(i,) for i in range(20, 50)] + [(20,), (None,)], "doc_id long")
     found = rows_by_id(domain_scores.cross_entropy_differences(docs, targets))
-    counts = {True: {}, False: {}}
+
+    def grams(text):
+        own = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(LOWER))
+        return own, [*own, *zip(own, own[1:])]
+
+    counts = {True: Counter(), False: Counter()}
+    for i, text in enumerate(texts):
+        counts[20 <= i < 50].update(grams(text)[1])
+    known, total = len(counts[True] | counts[False]), counts[True].total() + counts[False].total()
     for i, text in enumerate(texts):
-        data = b"\n\n" + (text or "").encode()
-        for k in range(2, len(data)):
-            for n in range(4):
-                key = (n, data[k - n + 1 : k + 1] if n else b"")
-                counts[20 <= i < 50][key] = counts[20 <= i < 50].get(key, 0) + 1
-                before = ("before", n, data[k - n + 1 : k] if n else b"")
-                counts[20 <= i < 50][before] = counts[20 <= i < 50].get(before, 0) + 1
-
-    def loss(own, data, k):
-        p = 1 / 256
-        for n in (1, 2, 3):
-            p = (own.get((n, data[k - n + 1 : k + 1]), 0) + 20 * p) / (own.get(("before", n, data[k - n + 1 : k]), 0) + 20)
-        return -np.log2(p)
-
-    for i in (20, 70, 4, 10):
-        data = b"\n\n" + texts[i].encode()
-        want = [np.mean([loss(counts[kind], data, k) for k in range(2, len(data))]) for kind in (True, False)]
-        assert np.allclose([found[i].target_loss, found[i].background_loss], want, atol=0.01)
-    assert found[0].n_tokens == 0 and found[0].score is None
+        own, all_grams = grams(text)
+        assert found[i].n_tokens == len(own)
+        if not own:
+            assert found[i].target_loss is None and found[i].score is None
+            continue
+        want = []
+        for kind in (True, False):
+            size = counts[kind].total()
+            prior = 20 * (size + 1) / (total + 2)
+            want.append(np.mean([-np.log2((counts[kind][g] + prior) / (size + prior * known)) for g in all_grams]))
+        assert np.allclose([found[i].target_loss, found[i].background_loss, found[i].score], [*want, want[0] - want[1]])
+
+
+def test_likeness_tells_texts_of_equal_letters_apart(spark):
+    rows = [(i, " ".join(["stop the tar" if i % 2 else "spot the rat"] * 20)) for i in range(40)]
+    found = rows_by_id(domain_scores.cross_entropy_differences(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(i,) for i in range(1, 20, 2)], "doc_id long")))
+    assert max(found[i].score for i in range(21, 40, 2)) < min(found[i].score for i in range(0, 40, 2)) - 1
 
 
 PAGE = """<html><head><title>T</title><script>var a = "</p>";</script></head><body class="has-sidebar"><header>Site</header>
