@@ -11,12 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gmpflow.llm import decontamination, domain_scores, html_text, language_id, near_duplicates, pair_index_bpe, permutation_index, token_counts, token_files, warc
+from gmpflow.llm import decontamination, domain_scores, html_text, language_id, near_duplicates, pair_index_bpe, permutation_index, token_alignment, token_counts, token_files, warc, window_packing
 from gmpflow.session import shared_dir
 from gmpflow.sources.tables import table_path
 
 #: The id that ends each document in token files.
 END_OF_DOCUMENT = 2
+#: The id that ends each document in packed windows.
+END_IN_WINDOW = 1
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -89,3 +91,15 @@ def document_token_digests(spark: SparkSession, root: str) -> DataFrame:
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents with nearly the same word pairs."""
     return near_duplicates.near_duplicate_groups(_table(spark, root, "documents"), words=2)
+
+
+def document_token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """Align the tokens of a byte-level and a word-piece tokenizer in all documents."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    found = token_alignment.align_tokens(_table(spark, root, "documents"), byte_bpe_path(), pieces, with_groups=False)
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def packed_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Pack all documents into training windows."""
+    return window_packing.pack_documents(_table(spark, root, "documents"), byte_bpe_path(), END_IN_WINDOW, with_ids=False)
