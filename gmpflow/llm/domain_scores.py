@@ -15,7 +15,7 @@ from gmpflow.session import shared_dir
 #: N-grams that make up more than this part of all are sent to the workers, so there are never more than a million.
 COMMON = 1e-6
 #: N-grams that a counting task holds before it gives their sums on.
-HELD = 4_000_000
+HELD = 1_000_000
 
 
 def ngrams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -85,7 +85,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 def document_token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Encode and decode all documents; digests of the ids and of the decoded texts."""
-    return pair_index_bpe.encode_documents(_table(spark, root, "documents"), byte_bpe_path(), with_ids=False)
+    return pair_index_bpe.encode_documents(_table(spark, root, "documents"), byte_bpe_path(), with_ids=False, with_decoded=False)
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -21,7 +21,7 @@ from gmpflow.llm.pieces import byte_alphabet, cut, forget, plain, special_string
 #: numbers or other signs with at most one space in front, then white space.
 PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Bytes of text whose words are merged together, and distinct pieces that a worker remembers.
-GATHERED, REMEMBERED = 24 << 20, 800_000
+GATHERED, REMEMBERED = 4 << 20, 800_000
 
 
 class PairIndexEncoder:
@@ -185,7 +185,7 @@ def _gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table
         yield pa.Table.from_batches(held)
 
 
-def encode_documents(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_column: str = "text", with_ids: bool = True) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_column: str = "text", with_ids: bool = True, with_decoded: bool = True) -> DataFrame:
     """``doc_id, n_tokens, ids_sha256, decoded_sha256`` and, if asked for, ``ids`` and ``decoded``, for each row.
 
     ``tokenizer`` is the JSON file of a byte-level BPE tokenizer, at a path that every
@@ -204,12 +204,12 @@ def encode_documents(docs: DataFrame, tokenizer: str, id_column: str = "doc_id",
             for ids in encoder.encode(texts):
                 decoded = encoder.decode(ids)
                 row = (len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest())
-                rows.append(row + ((np.frombuffer(ids, dtype="<u4").astype(np.int32), decoded) if with_ids else ()))
-            columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)]
+                rows.append(row + (np.frombuffer(ids, dtype="<u4").astype(np.int32),) * with_ids + (decoded,) * with_decoded)
+            columns = [pa.array(column, kinds[name]) for column, name in zip(zip(*rows), names)]
             out = pa.Table.from_arrays([table.column("doc_id"), *columns], names=["doc_id", *names])
-            yield from out.to_batches(max_chunksize=256 if with_ids else None)
+            yield from out.to_batches(max_chunksize=256 if with_ids or with_decoded else None)
 
-    names = ["n_tokens", "ids_sha256", "decoded_sha256"] + (["ids", "decoded"] if with_ids else [])
-    kinds = [pa.int64(), pa.string(), pa.string(), pa.list_(pa.int32()), pa.string()]
-    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string" + (", ids array<int>, decoded string" if with_ids else "")
+    kinds = {"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string(), "ids": pa.list_(pa.int32()), "decoded": pa.string()}
+    names = ["n_tokens", "ids_sha256", "decoded_sha256"] + ["ids"] * with_ids + ["decoded"] * with_decoded
+    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * with_ids + ", decoded string" * with_decoded
     return docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")).mapInArrow(run, schema)

@@ -17,8 +17,8 @@ from gmpflow.session import materialize, shared_dir
 RUN = re.compile(rb"(?:[a-z]|\xc3[\x80-\xbf])+")
 #: Distinct words that a counting task holds before it gives their numbers on.
 HELD = 200_000
-#: Length of the shortest grams, and how many words may share one before it is made longer.
-SHORTEST, COMMON = 3, 20
+#: Lengths of the shortest and longest grams, and how often one may occur before it is made longer.
+SHORTEST, LONGEST, COMMON = 3, 9, 20
 #: Grams that the dictionary may list as frequent, so it can be sent to all workers.
 DICTIONARY = 500_000
 _START, _END = "\x02", "\x03"
@@ -69,17 +69,31 @@ def decompose(word: str, frequent: dict[str, int], longest: int) -> tuple[list[t
     return grams, most
 
 
-def _postings(batches: Iterator[pa.RecordBatch], frequent: dict[str, int], longest: int) -> Iterator[pa.RecordBatch]:
-    """For each word its rarest grams: one more than an edit can change, so at least one of them is left in every near word."""
-    names = ["gram", "at", "length", "word", "n"]
+def _letters(word: str) -> int:
+    """64 bits that tell letters with odd numbers apart; one edit changes at most two of them."""
+    bits = 0
+    for letter in word:
+        bits ^= 1 << (ord(letter) * 37 & 63)
+    return bits - (bits >> 63 << 64)
+
+
+def _postings(batches: Iterator[pa.RecordBatch], frequent: dict[str, int], min_length: int) -> Iterator[pa.RecordBatch]:
+    """For each word its rarest grams: one more than an edit can change, so at least one of them is left in every near word.
+
+    Grams are shorter than the shorter word of a pair. So each word is listed for pairs with words of its own length or longer
+    ones, and once more for pairs with words that are shorter by one.
+    """
+    names, kinds = ["gram", "at", "length", "longer", "word", "n", "letters"], [pa.string(), pa.int32(), pa.int32(), pa.bool_(), pa.string(), pa.int64(), pa.int64()]
     for batch in batches:
         rows = []
         for word, n in zip(batch.column("word").to_pylist(), batch.column("n").to_pylist()):
-            grams, affected = decompose(word, frequent, longest)
-            grams.sort(key=lambda g: (frequent.get(g[1], 0), g[1], g[0]))
-            rows += [(gram, at, len(word), word, n) for at, gram in grams[: affected + 1]]
+            letters = _letters(word)
+            for longer in (False, True) if len(word) > min_length else (False,):
+                length = len(word) - longer
+                grams, affected = decompose(word, frequent, max(SHORTEST, min(LONGEST, length - 1)))
+                grams.sort(key=lambda g: (frequent.get(g[1], 0), g[1], g[0]))
+                rows += [(gram, at, length, longer, word, n, letters) for at, gram in grams[: affected + 1]]
         if rows:
-            kinds = [pa.string(), pa.int32(), pa.int32(), pa.string(), pa.int64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)], names=names)
 
 
@@ -91,13 +105,13 @@ def near_words(words: DataFrame, min_length: int = 6) -> DataFrame:
     A dictionary lists the frequent grams, and each word is cut into grams that are long enough to be rare.
     An edit can change only a known number of a word's grams, so near words share a gram among one more
     than that of the rarest of each. In words of equal length it stands at the same place, otherwise at most one later
-    in the longer word. Only lists of words that agree in all this are merged, and their pairs checked.
+    in the longer word. Only lists of words that agree in all this are merged. Pairs whose letters differ too much
+    are put aside at once, and the others are checked.
     """
     spark = words.sparkSession
-    longest = max(SHORTEST, min_length - 1)  # a longer gram could leave a word of the least length none that survives an edit
     marked = F.concat(F.lit(_START), "word", F.lit(_END))
-    sizes = F.array(*map(F.lit, range(SHORTEST, longest)))
-    grams = words.select(marked.alias("marked"), F.explode(sizes).alias("size")).select(
+    sizes = F.array(*map(F.lit, range(SHORTEST, LONGEST)))
+    grams = words.select(marked.alias("marked"), F.explode(sizes).alias("size")).where("size < length(marked)").select(
         F.explode(F.transform(F.sequence(F.lit(1), F.length("marked") - F.col("size") + 1), lambda at: F.substring("marked", at, F.col("size")))).alias("gram")
     )
     counts = materialize(grams.groupBy("gram").count().where(F.col("count") > COMMON))
@@ -107,16 +121,14 @@ def near_words(words: DataFrame, min_length: int = 6) -> DataFrame:
     sent = spark.sparkContext.broadcast(frequent)
 
     folder = shared_dir(spark, "gram-postings")
-    schema = "gram string, at int, length int, word string, n long"
-    words.select("word", "n").mapInArrow(lambda batches: _postings(batches, sent.value, longest), schema).write.parquet(folder)
+    schema = "gram string, at int, length int, longer boolean, word string, n long, letters long"
+    words.select("word", "n").mapInArrow(lambda batches: _postings(batches, sent.value, min_length), schema).write.parquet(folder)
     posted = spark.read.schema(schema).parquet(folder)
-    # the place in an equally long word, and both possible places in a word that is shorter by one
-    places = [(0, 0), (1, 0), (1, 1)]
-    keys = F.explode(F.array(*(F.struct((F.col("length") - d).alias("length"), (F.col("at") - s).alias("at")) for d, s in places)))
-    longer = posted.select("gram", keys.alias("key"), F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("length").alias("near_length"))
-    longer = longer.select("gram", "key.length", "key.at", "near", "near_n", "near_length")
-    pairs = posted.join(longer, ["gram", "length", "at"]).where((F.col("near_length") > F.col("length")) | (F.col("word") < F.col("near")))
-    pairs = pairs.where(F.levenshtein("word", "near", 1) == 1).select("word", "n", "near", "near_n").distinct()
+    places = F.explode(F.when(F.col("longer"), F.array("at", F.col("at") - 1)).otherwise(F.array("at"))).alias("at")
+    others = posted.select("gram", "length", places, "longer", F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("letters").alias("near_letters"))
+    pairs = posted.where("not longer").drop("longer").join(others, ["gram", "length", "at"])
+    pairs = pairs.where("(longer or word < near) and bit_count(letters ^ near_letters) <= 2 and levenshtein(word, near, 1) = 1")
+    pairs = pairs.select("word", "n", "near", "near_n").distinct()
     both = F.explode(F.array(F.struct("word", "n", "near", "near_n"), F.struct(*(F.col(a).alias(b) for a, b in (("near", "word"), ("near_n", "n"), ("word", "near"), ("n", "near_n"))))))
     return pairs.select(both.alias("pair")).select("pair.*")
 
