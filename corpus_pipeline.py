@@ -71,7 +71,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the documents that are left."""
-    return pair_index_bpe.encode_documents(docs, jobs.byte_bpe_path()).drop("decoded")
+    return pair_index_bpe.encode_documents(docs, jobs.byte_bpe_path(), with_decoded=False)
 
 
 STAGES = [
