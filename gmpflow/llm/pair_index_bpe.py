@@ -21,7 +21,7 @@ from gmpflow.llm.pieces import byte_alphabet, cut, forget, plain, special_string
 #: numbers or other signs with at most one space in front, then white space.
 PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Bytes of text whose words are merged together, and distinct pieces that a worker remembers.
-GATHERED, REMEMBERED = 4 << 20, 800_000
+GATHERED, REMEMBERED = 2 << 20, 300_000
 
 
 class PairIndexEncoder:
