@@ -33,6 +33,8 @@ def _snapshot(spark, root, as_of=AS_OF):
 # --- sources -------------------------------------------------------------------
 
 def feed_records(spark: SparkSession, root: str) -> DataFrame:
+    """All records; the number of payloads whose body doesn't parse is written to ``unparsable-payloads`` in the shared folder."""
+    P.unparsable_count(T.read_payloads(spark, root)).write.json(shared_dir(spark, "unparsable-payloads"))
     return _records(spark, root)
 
 

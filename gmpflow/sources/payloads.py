@@ -7,7 +7,7 @@ records come out with ``posexplode`` so their positions survive.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gmpflow.functions.text import utrim
@@ -124,16 +124,24 @@ def write_quarantine(payloads: DataFrame, path: str) -> DataFrame:
 def latest_readable(payloads: DataFrame, as_of) -> DataFrame:
     """Per feed, the readable payload with the greatest fetched_at at or before ``as_of``.
 
-    Ties go to the greater payload_id. A max_by aggregate keeps one small struct per
-    feed, so the choice needs no sort of the payload table.
+    Ties go to the greater payload_id. Payloads are ranked by their times alone. Bodies are parsed from the latest
+    one backwards, a few at a time, and only for feeds that have no readable one yet.
     """
-    # Copies of a payload are exact, so the time filter can run before de-duplication,
-    # where it reaches the Parquet scan.
-    parsed = readable(parse_payloads(distinct_payloads(payloads.filter(F.col("fetched_at") <= ts_lit(as_of)))))
-    pick = parsed.groupBy("feed").agg(
-        F.max_by(F.col("payload_id"), F.struct("fetched_at", "payload_id")).alias("payload_id")
-    )
-    return parsed.join(pick, ["feed", "payload_id"], "left_semi")
+    landed = payloads.filter((F.col("fetched_at") <= ts_lit(as_of)) & (F.col("http_status") == 200))
+    latest = Window.partitionBy("feed").orderBy(F.desc("fetched_at"), F.desc("payload_id"))
+    chosen: dict[str, int] = {}
+    tried, step = 0, 2
+    while True:
+        marks = landed.select("feed", "fetched_at", "payload_id").where(~F.col("feed").isin([*chosen])).distinct()
+        ranked = marks.withColumn("place", F.row_number().over(latest)).where(F.col("place") <= tried + step)
+        ids = [row["payload_id"] for row in ranked.where(F.col("place") > tried).collect()]  # at most ``step`` for each feed
+        if not ids:
+            break
+        parsed = readable(parse_payloads(landed.where(F.col("payload_id").isin(ids))))
+        best = parsed.groupBy("feed").agg(F.max_by("payload_id", F.struct("fetched_at", "payload_id")).alias("payload_id"))
+        chosen.update((row["feed"], row["payload_id"]) for row in best.collect())
+        tried, step = tried + step, min(4 * step, 2048)
+    return readable(parse_payloads(distinct_payloads(landed.where(F.col("payload_id").isin([*chosen.values()])))))
 
 
 def latest_feed_snapshot(payloads: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -40,7 +40,8 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType |
 
 
 def read_payloads(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "feed_payloads")
+    """Landed payloads, read with their declared schema: a column that the files lack is null."""
+    return spark.read.schema(schemas.FEED_PAYLOADS).parquet(table_path(root, "feed_payloads"))
 
 
 def read_master(spark: SparkSession, root: str) -> DataFrame:
