@@ -27,6 +27,22 @@ def latest_gmp_state(history: DataFrame) -> DataFrame:
              F.col("s.sub").alias("sub"), "rows")
 
 
+def log_tail(history: DataFrame, since) -> DataFrame:
+    """The rows of the change log that a run may still need, if it and its look-back lie at or after ``since``.
+
+    These are all rows after that time and, for each name, its first row, its last row until then
+    and the one with the greatest id. Change capture, momentum and new ids come out the same as from the
+    whole log, but the size depends on the number of names and not on how long they have been logged.
+    A tail can be cut again at a later time.
+    """
+    row, order = F.struct(*history.columns), F.struct(*_ORDER)
+    kept = history.groupBy("ipo_name").agg(
+        F.array(F.min_by(row, order), F.max_by(row, F.when(F.col("date_time") <= ts_lit(since), order)), F.max_by(row, "id")).alias("rows")
+    )
+    older = kept.select(F.explode("rows").alias("row")).where("row is not null").select("row.*")
+    return older.where(F.col("date_time") <= ts_lit(since)).distinct().unionByName(history.where(F.col("date_time") > ts_lit(since)))
+
+
 def name_momentum_state(history: DataFrame, as_of, days: int = 3) -> DataFrame:
     """Per name, the past GMP for momentum at ``as_of``.
 

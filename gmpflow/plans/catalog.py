@@ -278,13 +278,11 @@ def upsert_master(spark, root, as_of=AS_OF):
 
 
 def capture_changes(spark, root, as_of=AS_OF):
-    """Changed rows of one refresh, appended to a history copy in a fresh shared folder."""
+    """Changed rows of one refresh, also written to a fresh shared folder that adds to the stored log."""
     hist = T.read_history(spark, root)
     rows = materialize(master.capture_changes(_batch(spark, root, as_of), hist, as_of).drop("pos"))
     if not rows.isEmpty():
-        out = shared_dir(spark, "history")
-        hist.select(rows.columns).write.parquet(out)
-        rows.write.mode("append").parquet(out)
+        rows.write.parquet(shared_dir(spark, "logged-changes"))
     return rows
 
 
@@ -489,16 +487,14 @@ def refresh_replay(spark, root):
 
 
 def refresh_replay_history(spark, root):
-    """The log rows that replaying all polls appends, also written with the stored log to a fresh shared folder."""
+    """The log rows that replaying all polls appends, also written to a fresh shared folder that adds to the stored log."""
     from gmpflow.plans import replay as replay_plan
 
     payloads, log = T.read_payloads(spark, root), T.read_history(spark, root)
     runs = replay_plan.requested_runs(payloads, T.read_table(spark, root, "feed_polls"))
     appended = replay_plan.replay(payloads, runs, T.read_bars(spark, root), T.read_master(spark, root), log)["appended"]
     rows = materialize(appended.join(runs, appended["date_time"] == runs["run_at"]).select("id", "poll_id", *replay_plan.HISTORY_OUT[1:]))
-    out = shared_dir(spark, "history")
-    log.write.parquet(out)
-    rows.select(log.columns).write.mode("append").parquet(out)
+    rows.select(log.columns).write.parquet(shared_dir(spark, "logged-changes"))
     return rows
 
 

@@ -9,12 +9,14 @@ cuts lineage and lets both the upsert and the change capture read the same rows.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gmpflow import schemas
 from gmpflow.operators.enrich import enrich_premium_batch, enrichment_summary
+from gmpflow.operators.history import log_tail
 from gmpflow.operators.master import (
     capture_changes,
     change_summary,
@@ -23,9 +25,11 @@ from gmpflow.operators.master import (
     reduce_duplicate_names,
     upsert_master,
 )
-from gmpflow.sources.payloads import latest_feed_snapshot, write_quarantine
+from gmpflow.sources.payloads import attach_scalar, latest_feed_snapshot, ts_lit, write_quarantine
 from gmpflow.sources.tables import conform_columns, read_master_csv
 
+#: Days that momentum looks back from a run.
+MOMENTUM_DAYS = 3
 MASTER_OUT = [f.name for f in schemas.MASTER_VERSION.fields]
 
 
@@ -112,8 +116,6 @@ def refresh(
     # before anything is appended.
     changes = capture_changes(batch, history, as_of)
     max_id = history.agg(F.coalesce(F.max("id"), F.lit(-1)).alias("max_id"))
-    from gmpflow.sources.payloads import attach_scalar
-
     new_rows = attach_scalar(changes, max_id).select(
         (F.col("max_id") + 1 + F.col("pos")).alias("id"), "date_time", "ipo_name", "gmp", "sub", "nifty_trend", "vix"
     )
@@ -147,12 +149,36 @@ def refresh(
 
 def refresh_in_state(spark: SparkSession, payloads: DataFrame, bars: DataFrame, seed_master: DataFrame,
                      seed_history: DataFrame, as_of, state_dir: str, export_csv: bool = False) -> dict:
-    """Refresh against the state folder's latest master and history, seeding both on first use."""
+    """Refresh against the state folder's latest master and log, seeding both on first use.
+
+    Beside the log, each refresh leaves the part of it that later ones need (``log_tail``). The next refresh reads only
+    that, unless it runs at an earlier time or the last one ended before it was written; then it reads the whole log.
+    """
     master = read_state_master(spark, state_dir)
-    hist = read_state_history(spark, state_dir)
-    if hist is None:
+    if read_state_history(spark, state_dir) is None:
         seed_history.withColumn("date", F.to_date("date_time")).write.mode("append").partitionBy("date").parquet(
             f"{state_dir}/history"
         )
-        hist = read_state_history(spark, state_dir)
-    return refresh(spark, payloads, bars, master if master is not None else seed_master, hist, as_of, state_dir, export_csv)
+    since = look_back(as_of)
+    hist = read_log_tail(spark, state_dir, since)
+    hist = hist if hist is not None else read_state_history(spark, state_dir)
+    out = refresh(spark, payloads, bars, master if master is not None else seed_master, hist, as_of, state_dir, export_csv)
+    columns = schemas.GMP_HISTORY.fieldNames()
+    tail = log_tail(hist.select(*columns).unionByName(out["appended"].select(*columns)), since)
+    tail.withColumn("since", ts_lit(since)).write.parquet(f"{state_dir}/log_tail/version={out['version']}")
+    return out
+
+
+def look_back(as_of) -> str:
+    """The earliest time that a run at ``as_of`` looks up in the change log."""
+    return str(datetime.fromisoformat(str(as_of)) - timedelta(days=MOMENTUM_DAYS))
+
+
+def read_log_tail(spark: SparkSession, state_dir: str, since: str) -> DataFrame | None:
+    """What the last refresh left of the log, if it finished and its rows reach back to ``since``."""
+    version = max(list_versions(spark, f"{state_dir}/master"), default=None)
+    if version is None or version not in list_versions(spark, f"{state_dir}/log_tail"):
+        return None
+    tail = spark.read.parquet(f"{state_dir}/log_tail/version={version}")
+    covered = tail.agg(F.max("since") <= ts_lit(since)).first()[0]
+    return tail.drop("since") if covered else None

@@ -77,9 +77,9 @@ def requested_runs(payloads: DataFrame, polls: DataFrame) -> DataFrame:
     return fetched.groupBy("poll_id").agg(F.max("fetched_at").alias(RUN)).groupBy(RUN).agg(F.min("poll_id").alias("poll_id"))
 
 
-def chosen_payloads(parsed: DataFrame, runs: DataFrame) -> DataFrame:
+def chosen_payloads(readable_payloads: DataFrame, runs: DataFrame) -> DataFrame:
     """Per (run, feed), the readable payload with the greatest (fetched_at, payload_id) at or before the run."""
-    marks = readable(parsed).select("feed", F.col("fetched_at").alias("t"), F.lit(0).alias("kind"), "payload_id")
+    marks = readable_payloads.select("feed", F.col("fetched_at").alias("t"), F.lit(0).alias("kind"), "payload_id")
     run_marks = runs.select(
         F.explode(F.array(*[F.lit(f) for f in FEEDS])).alias("feed"),
         F.col(RUN).alias("t"), F.lit(1).alias("kind"), F.lit(None).cast("long").alias("payload_id"),
@@ -99,7 +99,7 @@ def _by_run(df: DataFrame, chosen: DataFrame, feeds) -> DataFrame:
 def run_sides(payloads: DataFrame, runs: DataFrame) -> dict:
     """Typed feed sides of every run: each payload is normalised once, then mapped to its runs."""
     parsed = parse_payloads(distinct_payloads(payloads))
-    chosen = chosen_payloads(parsed, runs)
+    chosen = chosen_payloads(readable(parsed), runs)
     chosen = materialize(chosen)
     used = parsed.join(chosen.select("payload_id").distinct(), "payload_id", "left_semi")
     records = materialize(explode_records(used))
