@@ -208,32 +208,33 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in language_id.identify_languages(spark.createDataFrame(others, schema), nothing).collect()} == {"und"}
 
 
-@pytest.mark.parametrize("common", [1e-5, 0.002, 1])
+@pytest.mark.parametrize("common", [1e-9, 0.002, 1])
 def test_cross_entropy_difference_equals_a_plain_model(spark, docs, texts, common, monkeypatch):
-    monkeypatch.setattr(domain_scores, "COMMON", common)  # all, some or no n-grams are looked up without the join
+    # all, some or no words and pairs are looked up without the exchange, which has several groups and blocks
+    monkeypatch.setattr(domain_scores, "GROUP", 3000)
+    monkeypatch.setattr(domain_scores, "BLOCK_BYTES", 5000)
     targets = spark.createDataFrame([(i,) for i in range(20, 50)] + [(20,), (None,)], "doc_id long")
-    found = rows_by_id(domain_scores.cross_entropy_differences(docs, targets))
+    found = rows_by_id(domain_scores.cross_entropy_differences(docs, targets, common=common))
 
-    def grams(text):
-        own = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(LOWER))
-        return own, [*own, *zip(own, own[1:])]
-
-    counts = {True: Counter(), False: Counter()}
+    cut = lambda text: re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(LOWER))
+    words, pairs = {True: Counter(), False: Counter()}, {True: Counter(), False: Counter()}
     for i, text in enumerate(texts):
-        counts[20 <= i < 50].update(grams(text)[1])
-    known, total = len(counts[True] | counts[False]), counts[True].total() + counts[False].total()
+        words[20 <= i < 50].update(cut(text))
+        pairs[20 <= i < 50].update(zip(cut(text), cut(text)[1:]))
+    known, total = len(words[True] | words[False]), words[True].total() + words[False].total()
     for i, text in enumerate(texts):
-        own, all_grams = grams(text)
+        own = cut(text)
         assert found[i].n_tokens == len(own)
         if not own:
             assert found[i].target_loss is None and found[i].score is None
             continue
         want = []
         for kind in (True, False):
-            size = counts[kind].total()
-            prior = 20 * (size + 1) / (total + 2)
-            want.append(np.mean([-np.log2((counts[kind][g] + prior) / (size + prior * known)) for g in all_grams]))
-        assert np.allclose([found[i].target_loss, found[i].background_loss, found[i].score], [*want, want[0] - want[1]])
+            share = (words[kind].total() + 1) / (total + 2)
+            alone = lambda w: (words[kind][w] + 20 * share) / (words[kind].total() + 20 * share * known)
+            after = lambda v, w: (pairs[kind][v, w] + 2000 * share * alone(w)) / (words[kind][v] + 2000 * share)
+            want.append(np.mean([-np.log2(p) for p in (alone(own[0]), *map(after, own, own[1:]))]))
+        assert np.allclose([found[i].target_loss, found[i].background_loss, found[i].score], [*want, want[0] - want[1]], atol=1e-5)
 
 
 def test_likeness_tells_texts_of_equal_letters_apart(spark):
