@@ -18,6 +18,8 @@ from gmpflow.session import shared_dir
 HELD, GROUP = 1_000_000, 2_000_000
 #: Texts and bytes of a block that is packed at a time. Three flags and the text's place make a number of 16 bits.
 BLOCK_TEXTS, BLOCK_BYTES = 1 << 13, 4 << 20
+#: Target ids that are sent to all workers. If there are more, the texts are shuffled to them, once for each pass.
+SENT_IDS = 4_000_000
 _COUNTS = "ngram long, pair boolean, background long, target long"
 
 
@@ -94,13 +96,25 @@ def _known(names: np.ndarray, ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return (names[at] == ngrams if len(names) else np.zeros(len(ngrams), dtype=bool)), at
 
 
+def _short(pairs: np.ndarray) -> bytes:
+    """The lower 48 bits of each hash, enough to tell the pairs of one group apart."""
+    return pairs.astype("<i8").view("<u2").reshape(-1, 4)[:, :3].tobytes()
+
+
+def _long(data: bytes) -> np.ndarray:
+    pairs = np.zeros((len(data) // 6, 4), dtype="<u2")
+    pairs[:, :3] = np.frombuffer(data, dtype="<u2").reshape(-1, 3)
+    return pairs.reshape(-1).view("<i8")
+
+
 def _score_group(models: Models, table: pa.Table) -> pa.Table:
     """The bits of each text for the words in one group, which holds all occurrences of its rare words and pairs."""
     heads = table.filter(table["ids"].is_valid()).select(_SCORED)
     packs = table.filter(table["ids"].is_null())
     if not packs.num_rows:
         return heads
-    words, pairs, codes = (np.concatenate([np.frombuffer(x, dtype=kind) for x in packs[c].to_pylist()]) for c, kind in (("words", np.int64), ("pairs", np.int64), ("codes", np.uint16)))
+    words, codes = (np.concatenate([np.frombuffer(x, dtype=kind) for x in packs[c].to_pylist()]) for c, kind in (("words", np.int64), ("codes", np.uint16)))
+    pairs = _long(b"".join(packs["pairs"].to_pylist()))
     blocks, block = np.unique(packs["block"].to_numpy(), return_inverse=True)
     block = np.repeat(block, [len(x) // 2 for x in packs["codes"].to_pylist()])
     in_target, last = (codes & 1) > 0, (codes & 2) > 0
@@ -156,7 +170,7 @@ def cross_entropy_differences(
     spark = docs.sparkSession
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     targets = target_ids.select(F.col(id_column).cast("long").alias("doc_id")).dropna().distinct().withColumn("target", F.lit(True))
-    marked = rows.join(targets, "doc_id", "left").withColumn("target", F.coalesce("target", F.lit(False)))
+    marked = rows.join(F.broadcast(targets) if targets.count() <= SENT_IDS else targets.hint("merge"), "doc_id", "left").withColumn("target", F.coalesce("target", F.lit(False)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Counts of all words, and of the pairs that are common in the part of the texts that is held."""
@@ -228,7 +242,7 @@ def cross_entropy_differences(
             cuts = np.flatnonzero(np.diff(group, prepend=-1, append=-1)) if len(rest) else []
             for a, b in zip(cuts[:-1], cuts[1:]):
                 own = rest[a:b]
-                out.append((int(group[a]), number, block.words[own].tobytes(), block.pairs[own].tobytes(), codes[a:b].tobytes(), None, None, None, None, None))
+                out.append((int(group[a]), number, block.words[own].tobytes(), _short(block.pairs[own]), codes[a:b].tobytes(), None, None, None, None, None))
             yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*out), kinds)], names=names)
             number += 1
 

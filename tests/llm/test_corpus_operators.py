@@ -213,6 +213,7 @@ def test_cross_entropy_difference_equals_a_plain_model(spark, docs, texts, commo
     # all, some or no words and pairs are looked up without the exchange, which has several groups and blocks
     monkeypatch.setattr(domain_scores, "GROUP", 3000)
     monkeypatch.setattr(domain_scores, "BLOCK_BYTES", 5000)
+    monkeypatch.setattr(domain_scores, "SENT_IDS", 0 if common == 0.002 else 100)
     targets = spark.createDataFrame([(i,) for i in range(20, 50)] + [(20,), (None,)], "doc_id long")
     found = rows_by_id(domain_scores.cross_entropy_differences(docs, targets, common=common))
 
