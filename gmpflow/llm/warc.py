@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
-import re
 import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -50,57 +50,84 @@ def build_record(page: str, url: str | None, payload: bytes, digest: str, refers
     return "\r\n".join(lines).encode() + _END + block + _END
 
 
-def parse_record(data: bytes) -> tuple[Record, int]:
-    """The record at the start of ``data`` and its length; ValueError if anything about it is wrong."""
-    head = data.find(_END)
-    if not data.startswith(_VERSION) or head < 0:
+def _matches(digest: str, data: bytes) -> bool:
+    """Whether a digest, written in hex or base 32, is that of the data; digests of unknown kinds count as right."""
+    kind, _, value = digest.partition(":")
+    kind = kind.lower().replace("-", "")
+    if kind not in ("md5", "sha1", "sha256", "sha512"):
+        return True
+    own = hashlib.new(kind, data).digest()
+    return value.lower() == own.hex() or value.upper().rstrip("=") == base64.b32encode(own).decode().rstrip("=")
+
+
+def _needed(data: bytes | bytearray) -> int | None:
+    """The length of the record at the start of ``data``; None if its headers aren't all there, ValueError if it is none."""
+    if not data.startswith(_VERSION[: len(data)]):
         raise ValueError("no version line and headers")
-    headers = _fields(data[:head])
-    if not headers.get("content-length", "").isdecimal():
+    head = data.find(_END)
+    if head < 0:
+        return None
+    length = _fields(bytes(data[:head])).get("content-length", "")
+    if not length.isdecimal():
         raise ValueError("no content length")
-    start = head + len(_END)
-    end = start + int(headers["content-length"])
-    if data[end : end + len(_END)] != _END:
+    return head + 2 * len(_END) + int(length)
+
+
+def parse_record(data: bytes) -> Record | str:
+    """The record that ``data`` holds, or what is wrong with its digests; ValueError if its length is wrong."""
+    if not data.endswith(_END):
         raise ValueError("the block doesn't end where it should")
-    block, http, payload = data[start:end], {}, data[start:end]
+    head, _, block = data[: -len(_END)].partition(_END)
+    headers, http, payload = _fields(head), {}, block
     if headers.get("content-type", "").startswith("application/http"):
         http_head, _, payload = block.partition(_END)
         http = _fields(http_head)
-    digest = headers.get("warc-payload-digest", "")
-    if headers.get("warc-type") != "revisit" and digest.startswith("sha256:") and hashlib.sha256(payload).hexdigest() != digest[7:]:
-        raise ValueError("the payload doesn't match its digest")
-    return Record(headers, http, payload), end + len(_END)
-
-
-def _read_record(file: NativeFile, at: int, size: int) -> tuple[Record, int]:
-    """The record at an offset and its length in the file, compressed as a member of its own or plain."""
-    step, start = 1 << 13, file.read_at(8, at)
-    if start.startswith(_MEMBER):
-        inflate, data, done = zlib.decompressobj(31), [], at
-        while not inflate.eof:
-            part = file.read_at(step, done)
-            if not part:
-                raise ValueError("the member is cut off")
-            try:
-                data.append(inflate.decompress(part))
-            except zlib.error as error:
-                raise ValueError(f"the member is damaged: {error}") from None
-            done, step = done + len(part), min(step * 2, 1 << 20)
-        whole = b"".join(data)
-        record, length = parse_record(whole)
-        if length != len(whole):
-            raise ValueError("the member holds more than a record")
-        return record, done - len(inflate.unused_data) - at
-    if not start.startswith(_VERSION):
-        raise ValueError("neither a member nor a version line")
-    data = file.read_at(step, at)
-    while (head := data.find(_END)) < 0 and at + len(data) < size and len(data) < 1 << 20:
+    if not _matches(headers.get("warc-block-digest", ""), block):
+        return "the block doesn't match its digest"
+    # writers differ in whether the digest of a payload sent in chunks covers the marks between them
+    whole = headers.get("warc-type") != "revisit" and "transfer-encoding" not in http and "warc-truncated" not in headers
+    if whole and not _matches(headers.get("warc-payload-digest", ""), payload):
+        return "the payload doesn't match its digest"
+    return Record(headers, http, payload)
+
+
+def _read_member(file: NativeFile, at: int) -> Iterator[tuple[int, Record | str]]:
+    """The records of a gzip member, mostly one, each with the compressed bytes read for it.
+
+    A record is given on once the next one is complete or the member has ended well.
+    """
+    inflate, data, done, step = zlib.decompressobj(31), bytearray(), at, 1 << 13
+    held: tuple[int, Record | str] | None = None
+    while not inflate.eof:
+        part = file.read_at(step, done)
+        if not part:
+            raise ValueError("the member is cut off")
+        try:
+            data += inflate.decompress(part)
+        except zlib.error as error:
+            raise ValueError(f"the member is damaged: {error}") from None
+        done, step = done + len(part), min(step * 2, 1 << 20)
+        while data and (needed := _needed(data)) is not None and needed <= len(data):
+            if held:
+                yield held[0] - at, held[1]
+                at = held[0]
+            held = done - len(inflate.unused_data), parse_record(bytes(data[:needed]))
+            del data[:needed]
+    if not held:
+        raise ValueError("the member holds no whole record")
+    yield done - len(inflate.unused_data) - at, held[1]
+    if data:
+        yield 0, "the member ends inside a record"
+
+
+def _read_plain(file: NativeFile, at: int, size: int) -> Iterator[tuple[int, Record | str]]:
+    """The uncompressed record at an offset."""
+    data = file.read_at(1 << 13, at)
+    while (needed := _needed(data)) is None and at + len(data) < size and len(data) < 1 << 20:
         data += file.read_at(len(data), at + len(data))
-    length = re.search(rb"(?i)\r\ncontent-length:\s*(\d+)", data[: max(head, 0)])
-    needed = head + 2 * len(_END) + int(length[1]) if length else 0
-    if needed > size - at:
+    if needed is None or needed > size - at:
         raise ValueError("the record is cut off")
-    return parse_record(data if needed <= len(data) else file.read_at(needed, at))
+    yield needed, parse_record(data[:needed] if needed <= len(data) else file.read_at(needed, at))
 
 
 def _next_start(file: NativeFile, at: int, size: int) -> int:
@@ -119,24 +146,28 @@ def _next_start(file: NativeFile, at: int, size: int) -> int:
 def salvage(file: NativeFile, size: int) -> Iterator[tuple[int, int, Record | str]]:
     """Offset, length and record for all that can be read; for each gap, what is wrong instead of a record.
 
-    When a record fails a check, the search goes on behind its first byte for the next
-    member or version line that begins a valid record. All bytes up to there are one gap, so the
-    lengths always add up to the size of the archive.
+    When what stands at an offset is no record, the search goes on behind its first byte for the next
+    member or version line that begins a valid one. A record of sound length whose digest is wrong is
+    passed over as a whole, so that records quoted in its payload aren't taken for real ones. All bytes up to the next
+    valid record are one gap, and the lengths always add up to the size of the archive. Several records
+    in one gzip member, as in archives compressed as a whole, share its bytes in the order they are read.
     """
     at, gap, problem = 0, None, ""
     while at < size:
+        found = _read_member(file, at) if file.read_at(len(_MEMBER), at) == _MEMBER else _read_plain(file, at, size)
         try:
-            record, length = _read_record(file, at, size)
+            for length, record in found:
+                if isinstance(record, str):
+                    gap, problem = (at, record) if gap is None else (gap, problem)
+                else:
+                    if gap is not None:
+                        yield gap, at - gap, problem
+                        gap = None
+                    yield at, length, record
+                at += length
         except ValueError as error:
-            if gap is None:
-                gap, problem = at, str(error)
+            gap, problem = (at, str(error)) if gap is None else (gap, problem)
             at = _next_start(file, at + 1, size)
-            continue
-        if gap is not None:
-            yield gap, at - gap, problem
-            gap = None
-        yield at, length, record
-        at += length
     if gap is not None:
         yield gap, size - gap, problem
 

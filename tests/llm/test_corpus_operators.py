@@ -4,6 +4,8 @@ All tables here have nulls, empty texts, repeated rows and an extra column whose
 names that operators use inside. The texts are random words made up for the tests.
 """
 
+import base64
+import gzip
 import hashlib
 import os
 import random
@@ -167,6 +169,27 @@ def test_archives_round_trip_and_salvage(spark, tmp_path):
     assert sum(r.length for r in rows) == (other / "one.warc.gz").stat().st_size
 
 
+def test_archives_of_other_writers(spark, tmp_path):
+    # Made-up archives: all records in one gzip member, digests in base 32, and a damaged payload that quotes a record.
+    date = "2000-01-01T00:00:00Z"
+    record = lambda i, payload: warc.build_record(str(i), None, payload, hashlib.sha256(payload).hexdigest(), None, date)
+    draw = random.Random(8)
+    payloads = [draw.randbytes(draw.randrange(60_000)) for _ in range(40)]
+    (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(b"".join(record(i, p) for i, p in enumerate(payloads))))
+    rows = warc.read_archives(spark, str(tmp_path)).collect()
+    assert {r.record_id: bytes(r.payload) for r in rows} == {f"urn:page:{i}": p for i, p in enumerate(payloads)}
+    assert sum(r.length for r in rows) == (tmp_path / "whole.warc.gz").stat().st_size
+
+    other = tmp_path / "other"
+    other.mkdir()
+    own = base64.b32encode(hashlib.sha1(b"text").digest()).decode()
+    sha1 = lambda payload: record(50, payload).replace(f"sha256:{hashlib.sha256(payload).hexdigest()}".encode(), f"sha1:{own}".encode())
+    quoting = warc.build_record("51", None, b"see\r\n" + record(52, b"quoted"), "0" * 64, None, date)
+    (other / "plain.warc").write_bytes(sha1(b"text") + sha1(b"next") + quoting + record(53, b"end"))
+    rows = warc.read_archives(spark, str(other)).orderBy("offset").collect()
+    assert [(r.record_id, r.problem) for r in rows] == [("urn:page:50", None), (None, "the payload doesn't match its digest"), ("urn:page:53", None)]
+
+
 def test_neighbours_equal_all_distances_and_skip_unusable_vectors(spark):
     draw = np.random.default_rng(4)
     vectors = [(i, v.tolist()) for i, v in enumerate(draw.normal(size=(300, 8)))]
