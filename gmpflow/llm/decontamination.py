@@ -5,7 +5,7 @@ from __future__ import annotations
 import pickle
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import ahocorasick
 import numpy as np
@@ -19,8 +19,8 @@ from gmpflow.llm.words import LOWER, grouped, utf8, word_spans
 IS_WORD = np.array([48 <= b <= 57 or 97 <= b <= 122 or b >= 128 for b in range(256)])
 #: Lower-cases A-Z and turns all that is no word into spaces.
 _NORMAL = bytes(LOWER[b] if IS_WORD[LOWER[b]] else 32 for b in range(256))
-#: Benchmark text that may be gathered and sent to every worker.
-BENCHMARK_BYTES = 256 << 20
+#: Bytes of benchmark text in one automaton. Each word starts a pattern, so the automaton takes several hundred times as much.
+BENCHMARK_BYTES = 1 << 20
 
 
 def windows(text: bytes, words: int) -> set[str]:
@@ -29,7 +29,7 @@ def windows(text: bytes, words: int) -> set[str]:
     return {f" {' '.join(found[i : i + words])} " for i in range(max(1, len(found) - words + 1))} if found else set()
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _automaton(patterns: bytes) -> ahocorasick.Automaton:
     """Built once in each worker; each pattern carries its length in words and the items it stands in."""
     automaton = ahocorasick.Automaton()
@@ -39,8 +39,8 @@ def _automaton(patterns: bytes) -> ahocorasick.Automaton:
     return automaton
 
 
-def find_items(text: bytes, normal: str, automaton: ahocorasick.Automaton) -> tuple[int, list[int], list[tuple[int, int]]]:
-    """How many words are hit, the numbers of the items found and the hit passages as character offsets.
+def find_items(text: bytes, normal: str, automaton: ahocorasick.Automaton) -> tuple[list[int], list[tuple[int, int, int, int]]]:
+    """The numbers of the items found, and the hit passages: first word, word after the last, first character, character after the last.
 
     ``normal`` is the text with single spaces between its normalised words and around them;
     the automaton reads it once. Words are then counted back to the original bytes, and those to characters.
@@ -51,7 +51,7 @@ def find_items(text: bytes, normal: str, automaton: ahocorasick.Automaton) -> tu
         lengths.append(length)
         items.update(own)
     if not ends:
-        return 0, [], []
+        return [], []
     spaces = np.flatnonzero(np.frombuffer(normal.encode("latin-1"), dtype=np.uint8) == 32)
     last = np.searchsorted(spaces, ends)
     change = np.zeros(len(spaces), dtype=np.int64)
@@ -62,8 +62,19 @@ def find_items(text: bytes, normal: str, automaton: ahocorasick.Automaton) -> tu
     raw = np.frombuffer(text, dtype=np.uint8)
     starts, stops = word_spans(np.frombuffer(text.translate(_NORMAL), dtype=np.uint8), IS_WORD)
     characters = np.concatenate([[0], np.cumsum((raw & 0xC0) != 0x80)])
-    spans = zip(characters[starts[edges[::2]]].tolist(), characters[stops[edges[1::2] - 1]].tolist())
-    return int(hit.sum()), sorted(items), list(spans)
+    runs = (edges[::2], edges[1::2], characters[starts[edges[::2]]], characters[stops[edges[1::2] - 1]])
+    return sorted(items), list(zip(*(column.tolist() for column in runs)))
+
+
+def joined_runs(runs: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int, int]]:
+    """Passages found by several automata; those that overlap or touch become one."""
+    found: list[tuple[int, int, int, int]] = []
+    for run in sorted(runs):
+        if found and run[0] <= found[-1][1]:
+            last = found.pop()
+            run = (last[0], max(last[1], run[1]), last[2], max(last[3], run[3]))
+        found.append(run)
+    return found
 
 
 def find_benchmark_items(
@@ -77,15 +88,38 @@ def find_benchmark_items(
     stand in any such run, ``items`` lists the ids found as sorted strings, and ``spans`` the hit
     passages as start and end characters of the original text.
 
-    The benchmark is gathered for the automaton after a check that its texts are no more than
-    ``BENCHMARK_BYTES``. Null and empty texts have no words; an item without an id counts as
-    the id "". Repeated items count once, repeated documents each for themselves.
+    Benchmark texts of up to ``BENCHMARK_BYTES`` are gathered for one automaton. Larger benchmarks are dealt to several,
+    each of which reads all documents, and what they find is joined for each row. Null and empty texts have no words; an
+    item without an id counts as the id "". Repeated items count once, repeated documents each for themselves.
     """
-    spark = docs.sparkSession
     items = benchmark.select(F.coalesce(F.col(item_column).cast("string"), F.lit("")).alias("item"), F.col(item_text_column).alias("text")).dropna().distinct()
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes of text, more than the {BENCHMARK_BYTES} that workers may hold; search for it in parts")
+    parts = max(1, -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BENCHMARK_BYTES))
+    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")).withColumn("row", F.monotonically_increasing_id())
+    part = F.pmod(F.xxhash64("item", "text"), F.lit(parts))
+    found = [_search(rows, items.where(part == i) if parts > 1 else items, words) for i in range(parts)]
+    if parts > 1:
+        every = reduce(DataFrame.unionAll, found).groupBy("row")
+        lists = [F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"), F.flatten(F.collect_list("runs")).alias("runs")]
+        found = [every.agg(F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), *lists).select(*_FOUND).mapInArrow(_join_runs, _SCHEMA)]
+    hits = F.aggregate("runs", F.lit(0).cast("long"), lambda n, run: n + run["stop"] - run["first"])
+    spans = F.transform("runs", lambda run: F.struct(run["start"].alias("start"), run["end"].alias("end")))
+    return found[0].select("doc_id", "n_words", hits.alias("n_hit"), "items", spans.alias("spans"))
+
+
+_FOUND = ["row", "doc_id", "n_words", "items", "runs"]
+_RUN = ["first", "stop", "start", "end"]
+_SCHEMA = "row long, doc_id long, n_words long, items array<string>, runs array<struct<first: long, stop: long, start: long, end: long>>"
+_RUNS = pa.list_(pa.struct([(name, pa.int64()) for name in _RUN]))
+
+
+def _join_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        runs = [[dict(zip(_RUN, run)) for run in joined_runs([tuple(r[name] for name in _RUN) for r in own])] for own in batch.column("runs").to_pylist()]
+        yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in _FOUND[:-1]), pa.array(runs, _RUNS)], names=_FOUND)
+
+
+def _search(rows: DataFrame, items: DataFrame, words: int) -> DataFrame:
+    """What one automaton of all these items finds in each row."""
     gathered = items.collect()
     names = sorted({row.item for row in gathered})
     number = {name: i for i, name in enumerate(names)}
@@ -93,24 +127,22 @@ def find_benchmark_items(
     for row in gathered:
         for window in windows(row.text.encode(), words):
             owners[window].add(number[row.item])
-    patterns = spark.sparkContext.broadcast(pickle.dumps({w: tuple(sorted(own)) for w, own in owners.items()}))
+    patterns = rows.sparkSession.sparkContext.broadcast(pickle.dumps({w: tuple(sorted(own)) for w, own in owners.items()}))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = _automaton(patterns.value)
         for batch in batches:
             done = 0
             for texts in grouped(utf8(batch.column("text"))):
-                rows = []
+                found = []
                 for text in texts:
-                    found = text.translate(_NORMAL).split()
-                    normal = (b" " + b" ".join(found) + b" ").decode("latin-1")
-                    hit, own, spans = find_items(text, normal, automaton) if len(automaton) else (0, [], [])
-                    rows.append((len(found), hit, [names[i] for i in own], [{"start": a, "end": b} for a, b in spans]))
-                columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(done, len(texts)), *columns], names=["doc_id", "n_words", "n_hit", "items", "spans"])
+                    own = text.translate(_NORMAL).split()
+                    normal = (b" " + b" ".join(own) + b" ").decode("latin-1")
+                    hit, runs = find_items(text, normal, automaton) if len(automaton) else ([], [])
+                    found.append((len(own), [names[i] for i in hit], [dict(zip(_RUN, r)) for r in runs]))
+                columns = [pa.array(column, kind) for column, kind in zip(zip(*found), (pa.int64(), pa.list_(pa.string()), _RUNS))]
+                ids = [batch.column(name).slice(done, len(texts)) for name in ("row", "doc_id")]
+                yield pa.RecordBatch.from_arrays([*ids, *columns], names=_FOUND)
                 done += len(texts)
 
-    kinds = [pa.int64(), pa.int64(), pa.list_(pa.string()), pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))]
-    return docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")).mapInArrow(
-        run, "doc_id long, n_words long, n_hit long, items array<string>, spans array<struct<start: long, end: long>>"
-    )
+    return rows.mapInArrow(run, _SCHEMA)

@@ -82,7 +82,9 @@ def test_near_duplicates_without_ids(spark):
     assert found == [(4, False), (4, True), (4, True), (None, True)]
 
 
-def test_benchmark_items_equal_a_plain_search(spark, docs, texts):
+@pytest.mark.parametrize("part", [1 << 20, 700])
+def test_benchmark_items_equal_a_plain_search(spark, docs, texts, part, monkeypatch):
+    monkeypatch.setattr(decontamination, "BENCHMARK_BYTES", part)  # one automaton or several
     # made-up passages with characters whose bytes are white space in Latin-1
     foreign = ["voilà déjà le mot à dire à tous là où il va", "хор поёт в холодных хатах о том как хорошо дома и тихо", "全角 文字 入 力 中 文 字 符 在 这 里 吗"]
     docs = docs.union(spark.createDataFrame([(len(texts) + i, f"{words(random.Random(i), 9)} {t} end", "x") for i, t in enumerate(foreign)], docs.schema))
