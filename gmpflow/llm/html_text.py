@@ -32,6 +32,10 @@ COMMENTS = frozenset("comment comments replies".split())
 CERTAIN = COMMENTS | frozenset("ad ads advert advertisement advertising adverts consent cookie cookies disqus promoted sponsored".split())
 #: Names that only tell how a part of a page was built; the text in them counts in full against the rest.
 BUILT = frozenset(["<form>", "widget"])
+#: Elements that may hold any part of a page. Text in others, such as paragraphs and lists, belongs to what they stand in.
+BOXES = frozenset("center div fieldset form section".split())
+ROOTS = frozenset(["html", "body"])
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Characters of a line that is a paragraph, not a label or a menu entry.
 PARAGRAPH = 80
 #: A word of a class, id or role. Names such as ``has-sidebar`` or ``no-comments`` tell of a page's layout, not of what is in the element.
@@ -54,7 +58,7 @@ class PageLines(HTMLParser):
         self.lines: list[Line] = []
         self.open: list[tuple[str, int, bool]] = []  # tag, number, whether text in it is left out
         self.names: dict[int, frozenset[str]] = {}  # names that may mark furniture, by number of element
-        self.articles: set[int] = set()  # the numbers of article and main elements
+        self.kinds: dict[int, str] = {}  # tags, by number of element
         self.link = self.plain = False  # whether a link is open, and whether the line has text outside links
         self.pieces: list[str] = []
         self.tags = self.seen = 0
@@ -97,8 +101,7 @@ class PageLines(HTMLParser):
             names = frozenset(marks & FURNITURE if tag not in ("html", "body") else ()) | ({"<form>"} if tag == "form" else set())
             out = label or tag in OUTSIDE or tag == "header" and not inside or not names.isdisjoint(CERTAIN)
         self.seen += 1
-        if tag in ("article", "main"):
-            self.articles.add(self.seen)
+        self.kinds[self.seen] = tag
         self.names[self.seen] = self.around() | names
         self.open.append((tag, self.seen, out or bool(self.open) and self.open[-1][2]))
 
@@ -145,36 +148,74 @@ def without_furniture(lines: list[Line]) -> list[Line]:
     return kept
 
 
-def content_lines(lines: list[Line], articles: set[int], sigma: float = 1.0, share: float = 0.9) -> list[str]:
-    """The lines of the region with most of the text that stands out.
-
-    The number of characters for each tag is smoothed over neighbouring lines with a
-    Gaussian kernel, so that a short paragraph between long ones counts with them. Lines above
-    the threshold, half the mean, form clusters. The innermost element that holds ``share`` of the
-    clusters' text is the region, and all its lines are content, short ones too. An element in
-    ``articles`` is never narrowed further. Without one, lines outside the region are content too,
-    such as a headline or a last section, unless they are nothing but links.
-    """
-    if not lines:
-        return []
-    sizes = np.array([len(line.text) for line in lines], dtype=float)
-    ratio = sizes / np.array([max(1, line.tags) for line in lines])
+def smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
+    """Each value's mean with its neighbours, weighted by a Gaussian kernel."""
     reach = int(np.ceil(3 * sigma))
     kernel = np.exp(-0.5 * (np.arange(-reach, reach + 1) / sigma) ** 2)
-    smooth = np.convolve(np.pad(ratio, reach, mode="edge"), kernel / kernel.sum(), mode="valid")
-    clustered = smooth >= smooth.mean() / 2
+    return np.convolve(np.pad(values, reach, mode="edge"), kernel / kernel.sum(), mode="valid")
+
+
+def densest_element(lines: list[Line], sizes: np.ndarray, kinds: dict[int, str], share: float) -> tuple[int, ...]:
+    """The path of the innermost element that holds ``share`` of all ``sizes``; articles are not narrowed further."""
     region: tuple[int, ...] = ()
-    while True:
-        if region and region[-1] in articles:
-            return [line.text for line in lines if line.path[: len(region)] == region]
+    while not region or kinds[region[-1]] not in ("article", "main"):
         depth, inside = len(region), {}
-        for line, size, own in zip(lines, sizes.tolist(), clustered.tolist()):
-            if own and len(line.path) > depth and line.path[:depth] == region:
+        for line, size in zip(lines, sizes.tolist()):
+            if size and len(line.path) > depth and line.path[:depth] == region:
                 inside[line.path[depth]] = inside.get(line.path[depth], 0) + size
         best = max(inside, key=inside.__getitem__, default=None)
-        if best is None or inside[best] < share * sizes[clustered].sum() or not any(line.path[: depth + 1] == (*region, best) and len(line.path) > depth + 1 for line in lines):
-            return [line.text for line in lines if line.path[:depth] == region or not line.linked]
+        if best is None or inside[best] < share * sizes.sum() or not any(line.path[: depth + 1] == (*region, best) and len(line.path) > depth + 1 for line in lines):
+            break
         region = (*region, best)
+    return region
+
+
+def content_lines(lines: list[Line], kinds: dict[int, str], sigma: float = 1.0, share: float = 0.9) -> list[str]:
+    """The lines of the region with most of the text that stands out, and those that belong to it.
+
+    The number of characters for each tag is smoothed over neighbouring lines with a
+    Gaussian kernel, so that a short paragraph between long ones counts with them. Lines above
+    the threshold, half the mean, form clusters. The innermost element that holds ``share`` of the
+    clusters' text is the region. If that is an article element, all its lines are content.
+
+    Otherwise the region's text runs from its first to its last dense line. The story is the innermost element that
+    holds both the region and its headline. Short lines of the story are content too, such as an introduction or a last
+    section, unless they are only links or stand in a box of their own like a notice. Outside the story, only dense lines are.
+    """
+    if not lines:
+        return []
+    lengths = np.array([len(line.text) for line in lines], dtype=float)
+    ratio = lengths / np.array([max(1, line.tags) for line in lines])
+    smooth = smoothed(ratio, sigma)
+    threshold = smooth.mean() / 2
+    region = densest_element(lines, np.where(smooth >= threshold, lengths, 0), kinds, share)
+    within = lambda line, path: line.path[: len(path)] == path
+    if region and kinds[region[-1]] in ("article", "main"):
+        return [line.text for line in lines if within(line, region)]
+
+    tag = lambda line: kinds[line.path[-1]] if line.path else ""
+    dense = [i for i, line in enumerate(lines) if min(smooth[i], ratio[i]) >= threshold and not line.linked]
+    own = [i for i in dense if within(lines[i], region)]
+    if not own:
+        return [line.text for line in lines if within(line, region)]
+    before = [i for i in range(own[0] + 1) if tag(lines[i]) in HEADINGS and not lines[i].linked]
+    headline = max([i for i in before if tag(lines[i]) == "h1"] or before, default=own[0])
+    story = region
+    while not within(lines[headline], story):
+        story = story[:-1]
+    whole_page = not story or kinds[story[-1]] in ROOTS
+    filled = {lines[i].path[: len(story) + 1] for i in dense}  # the parts of the story with dense lines
+    paragraphs, standing_out = {tag(lines[i]) for i in dense}, set(dense)
+
+    def belongs(i: int, line: Line) -> bool:
+        if i == headline or own[0] <= i <= own[-1] and within(line, region):
+            return True
+        if not within(line, story) or line.linked or tag(line) in BOXES | ROOTS | {""} and tag(line) not in paragraphs:
+            return False
+        part = line.path[: len(story) + 1]
+        return not whole_page or part in filled or len(part) == len(story) or kinds[part[-1]] not in BOXES
+
+    return [line.text for i, line in enumerate(lines) if i in standing_out or belongs(i, line)]
 
 
 def main_text(html: str) -> str:
@@ -183,7 +224,7 @@ def main_text(html: str) -> str:
     page.feed(html)
     page.close()
     page.end_line()
-    return "\n".join(content_lines(without_furniture(page.lines), page.articles))
+    return "\n".join(content_lines(without_furniture(page.lines), page.kinds))
 
 
 def extract_main_text(pages: DataFrame, id_column: str = "page_id", html_column: str = "html") -> DataFrame:

@@ -311,6 +311,27 @@ def test_forms_and_widgets_around_the_story_stay():
         assert html_text.main_text(f"<{tag}><p>{story}</p>{widgets}</{tag}><form><p>Your name</p></form>").startswith(f"{story}\nPart\n{story}\n{story}")
 
 
+@pytest.mark.parametrize("wrapped", [False, True])
+@pytest.mark.parametrize("headline", ["<h1>Headline</h1>", "<div><h1>Headline</h1></div>"])
+def test_text_density_tells_unnamed_menus_and_notices_from_the_story(wrapped, headline, monkeypatch):
+    # Made-up page without article elements or telling names.
+    story = "A long line of the story that stands well above all others, and goes on for some more words."
+    body = f"<div>{f'<p>{story}</p>' * 4}<p>Short.</p><p>{story}</p><p>The end.</p></div>"
+    notices = "<div>Latest posts</div><ul><li><a href='/1'>One</a></li><li><a href='/2'>Two</a></li></ul><div>Imprint text</div>"
+    page = f"<div>Login or register</div><div>Menu</div>{headline}<p>Intro.</p>{body}{notices}"
+    page = f"<html><body>{f'<div>{page}</div>' if wrapped else page}</body></html>"
+    want = "\n".join(["Headline", "Intro.", *[story] * 4, "Short.", story, "The end."])
+    assert html_text.main_text(page) == want
+    monkeypatch.setattr(html_text, "smoothed", lambda values, sigma: np.zeros(len(values)))
+    assert html_text.main_text(page) != want  # without densities, nothing tells them apart
+
+
+def test_paragraphs_written_as_boxes_or_bare_text_stay():
+    story = "A long line of the story that stands well above all others, and goes on for some more words."
+    assert html_text.main_text(f"<div><div>{story}</div><div>{story}</div><div>The end.</div></div>") == f"{story}\n{story}\nThe end."
+    assert html_text.main_text(f"{story}<p>{story}</p><ul><li>one</li></ul>") == f"{story}\n{story}\none"
+
+
 def test_empty_tables(spark, docs, tmp_path):
     none, pages = docs.limit(0), spark.createDataFrame([], "page_id long, url string, html string")
     assert near_duplicates.near_duplicate_groups(none).count() == 0
