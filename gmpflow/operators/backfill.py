@@ -109,3 +109,33 @@ def listing_eve_training_set(master: DataFrame, history: DataFrame, bars: DataFr
         "name", "as_of", gmp.alias("gmp"), "ipo_size_cr", *MULTIPLES, F.col("trend").alias("nifty_trend_30d"), F.col("vix").alias("current_vix"),
         momentum.alias("gmp_momentum"), "sector_bonus", "gain",
     )
+
+
+def repair_history(history: DataFrame, bars: DataFrame) -> DataFrame:
+    """The change log with clean names, without repeated rows, and with the market values that it lacks.
+
+    Names lose exchange suffixes and leaked badges. Of rows that then agree in name, time, premium and
+    multiple, the one with the least id stays. A trend that is null or NaN and a volatility level that is null, NaN or 0
+    are taken from the bars as of the row's date. ``copies`` and ``renamed`` count the rows that each
+    row stands for and those of them with another name before; ``new_trend`` and ``new_vix`` tell which values were filled.
+    """
+    names = history.withColumns({"ipo_name": conform_name("ipo_name"), "changed": ~conform_name("ipo_name").eqNullSafe(F.col("ipo_name"))})
+    kept = F.min_by(F.struct("id", "nifty_trend", "vix"), F.struct(F.col("id").isNull(), "id"))
+    rows = names.groupBy("ipo_name", "date_time", "gmp", "sub").agg(kept.alias("row"), F.count(F.lit(1)).alias("copies"), F.count_if("changed").alias("renamed"))
+    rows = rows.select("row.*", "ipo_name", "date_time", "gmp", "sub", "copies", "renamed", F.to_date("date_time").alias("as_of"))
+    missing = lambda column: F.col(column).isNull() | F.isnan(column)
+    rows = rows.withColumns({"new_trend": missing("nifty_trend"), "new_vix": missing("vix") | (F.col("vix") == 0)})
+    days = history.select(F.to_date("date_time").alias("as_of")).where("as_of is not null").distinct()
+    market = market_context(bars, days).select("as_of", "trend", F.col("vix").alias("level"))
+    return rows.join(market, "as_of", "left").select(
+        "id", "date_time", "ipo_name", "gmp", "sub", F.when(F.col("new_trend"), F.col("trend")).otherwise(F.col("nifty_trend")).alias("nifty_trend"),
+        F.when(F.col("new_vix"), F.col("level")).otherwise(F.col("vix")).alias("vix"), "copies", "renamed", "new_trend", "new_vix",
+    )
+
+
+def history_repairs(repaired: DataFrame) -> DataFrame:
+    """How many names, repeats, trends and volatility levels a repair of the change log changed."""
+    return repaired.agg(
+        F.coalesce(F.sum("renamed"), F.lit(0)).alias("names"), F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("repeats"),
+        F.count_if("new_trend").alias("trends"), F.count_if("new_vix").alias("levels"),
+    )

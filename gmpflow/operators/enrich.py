@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gmpflow.functions.similarity import similarity_at_least
 from gmpflow.functions.text import keyword_flag
 from gmpflow.operators.cleaning import clean_feed_names
 from gmpflow.operators.feeds import (
@@ -158,3 +159,26 @@ def enrichment_summary(batch: DataFrame) -> DataFrame:
                       "filled_from_subscription", "filled_from_price",
                       (F.col("filled_from_subscription") + F.col("filled_from_price")).alias("filled_total"),
                       "keyword_hits")
+
+
+def borrowed_figures(snapshot: DataFrame) -> DataFrame:
+    """Premium records that got their size and multiples through a name other than their own.
+
+    ``borrowed`` tells that the snapshot has another issue of exactly that name, so the figures belong to it; else the
+    names are probably two spellings. ``sharers`` counts all premium records with the same figures.
+    """
+    sides = snapshot_sides(snapshot)
+    merged = materialize(merge_subscription_fundamentals(snapshot, sides))
+    loose = merged.where("matched_name != name")
+    scores = loose.select("name", "matched_name").distinct().withColumn("score", similarity_at_least(F.col("matched_name"), F.col("name"), min(SUB_CUTOFF, FUND_CUTOFF)))
+    owners = sides["premium"].select(F.col("name").alias("matched_name"), F.lit(True).alias("owned")).distinct()
+    sharers = merged.groupBy("source", "matched_name").agg(F.count(F.lit(1)).alias("sharers"))
+    found = loose.join(scores, ["name", "matched_name"]).join(owners, "matched_name", "left").join(sharers, ["source", "matched_name"])
+    return found.join(sides["premium"].select("pos", "status"), "pos").select(
+        "pos", "name", "status", "source", "matched_name", "score", F.coalesce("owned", F.lit(False)).alias("borrowed"), "sharers", "size_cr", "qib", "nii", "retail"
+    )
+
+
+def misled_forecasts(figures: DataFrame) -> DataFrame:
+    """How many Upcoming issues the model forecasts only because of another issue's institutional bids."""
+    return figures.agg(F.count_if((F.col("status") == "Upcoming") & F.col("borrowed") & (F.col("qib") > 0)).alias("misled"))

@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 from gmpflow.functions.numeric import null_if_nan, zero_if_missing
 from gmpflow.functions.text import fiscal_year
+from gmpflow.operators.asof import running_last
+from gmpflow.operators.cleaning import listing_date_raw
+from gmpflow.operators.feeds import keep_last, normalize_premium_feed
+from gmpflow.session import materialize
 from gmpflow.sources.payloads import ts_lit
 
 _ORDER = ["date_time", "id"]
@@ -246,3 +250,40 @@ def approx_gmp_percentiles(history: DataFrame, accuracy: int = 10000) -> DataFra
     return valid.groupBy(fiscal_year("date_time").alias("fiscal_year")).agg(
         F.count(F.lit(1)).alias("n"), q.alias("q")
     ).select("fiscal_year", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
+
+
+def issue_versions(records: DataFrame) -> DataFrame:
+    """Every state that the premium feed ever gave an issue, with the time for which it held.
+
+    Each poll updates an issue's premium, and its price if there is one. Once an issue is Listed, its status and listing
+    price stay, and so does its listing date if known; a later poll can only add one. Dates
+    without a year are not taken. Issues without a name are left out.
+    """
+    dated = records.withColumn("with_year", listing_date_raw().rlike("^[0-9]{4}-"))
+    rows = normalize_premium_feed(dated).where("name not in ('Unknown', '')")
+    rows = rows.select(
+        "name", "fetched_at", "payload_id", "pos", "gmp", "listing_price", (F.col("status") == "Listed").alias("listed"),
+        F.when(F.col("issue_price") > 0, F.col("issue_price")).alias("price"), F.when(F.col("with_year"), F.col("listing_date")).alias("date"),
+    )
+    polls = materialize(keep_last(rows, ["name", "fetched_at"], [F.col("payload_id"), F.col("listed"), F.col("pos")]))
+    listed_at = F.min(F.when(F.col("listed"), F.col("fetched_at")))
+    fixed = polls.groupBy("name").agg(
+        listed_at.alias("listed_at"), F.min_by("listing_price", F.when(F.col("listed"), F.col("fetched_at"))).alias("final_price"),
+        F.when(listed_at.isNotNull(), F.greatest(listed_at, F.min(F.when(F.col("date").isNotNull(), F.col("fetched_at"))))).alias("dated_until"),
+    )
+    known = polls.drop("listing_price", "listed").join(fixed, "name")
+    free = F.col("dated_until").isNull() | (F.col("fetched_at") <= F.col("dated_until"))
+    order = ["fetched_at"]
+    known = running_last(known, F.when(free, F.col("date")), "fetched_at", order, "listing_date", ("name",))
+    known = running_last(known, F.col("price"), "fetched_at", order, "last_price", ("name",))
+    listed = F.coalesce(F.col("fetched_at") >= F.col("listed_at"), F.lit(False))
+    state = F.struct(
+        F.coalesce("last_price", F.lit(0.0)).alias("issue_price"), "gmp", F.when(listed, F.col("final_price")).alias("listing_price"),
+        "listing_date", F.when(listed, F.lit("Listed")).otherwise(F.lit("Upcoming")).alias("status"),
+    )
+    states = known.select("name", "fetched_at", state.alias("state"))
+    before = running_last(states, F.col("state"), "fetched_at", order, "previous", ("name",), with_own=False)
+    changes = materialize(before.where(~F.col("state").eqNullSafe(F.col("previous"))).drop("previous"))
+    ends = running_last(changes, F.col("fetched_at"), "fetched_at", order, "started", ("name",), with_own=False)
+    ends = ends.where("started is not null").select("name", F.col("started").alias("fetched_at"), F.col("fetched_at").alias("valid_to"))
+    return changes.join(ends, ["name", "fetched_at"], "left").select("name", F.col("fetched_at").alias("valid_from"), "valid_to", "state.*")

@@ -82,6 +82,39 @@ def kept_training_rows(master: DataFrame) -> DataFrame:
     return training_set(master).filter(F.col("reason") == "kept")
 
 
+def feature_drift(master: DataFrame, parts: int = 100) -> DataFrame:
+    """Per model feature, how far the issues to be forecast are from those that the model learned from.
+
+    ``distance`` is the greatest difference between the two shares of rows at or below any value, and ``outside``
+    the share of issues to forecast beyond all training values. Both are null if either side has no rows.
+
+    Values are counted first. Their running counts are taken in ``parts`` ranges of about as many values each, on top of the
+    counts of the ranges below, so no task holds all values of a feature.
+    """
+    value = F.explode(F.array(*(F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")) for f in FEATURES)))
+    side = lambda rows, trained: rows.select(value.alias("v")).select("v.*", F.lit(trained).alias("trained"), F.lit(1 - trained).alias("scored"))
+    scored = coerce_features(master).where((F.col("status") == "Upcoming") & (F.col("sub_qib") != 0))
+    both = side(kept_training_rows(master), 1).unionByName(side(scored, 0))
+    counts = both.groupBy("feature", "value").agg(F.sum("trained").alias("trained"), F.sum("scored").alias("scored"))
+    trained_value = F.when(F.col("trained") > 0, F.col("value"))
+    features = counts.groupBy("feature").agg(
+        F.percentile_approx("value", [i / parts for i in range(1, parts)]).alias("cuts"), F.sum("trained").alias("all_trained"),
+        F.sum("scored").alias("all_scored"), F.min(trained_value).alias("least"), F.max(trained_value).alias("greatest"),
+    )
+    placed = counts.join(F.broadcast(features), "feature")  # one row for each feature
+    placed = placed.withColumn("part", F.size(F.filter("cuts", lambda cut: cut < F.col("value")))).drop("cuts")
+    below = Window.partitionBy("feature").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = placed.groupBy("feature", "part").agg(F.sum("trained").alias("t"), F.sum("scored").alias("s"))
+    totals = totals.select("feature", "part", *(F.coalesce(F.sum(c).over(below), F.lit(0)).alias(f"{c}_below") for c in "ts"))
+    so_far = Window.partitionBy("feature", "part").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    share = lambda column: F.try_divide(F.col(f"{column[0]}_below") + F.sum(column).over(so_far), F.col(f"all_{column}"))
+    gaps = placed.join(totals, ["feature", "part"]).withColumn("gap", F.abs(share("trained") - share("scored")))
+    beyond = F.when((F.col("value") < F.col("least")) | (F.col("value") > F.col("greatest")), F.col("scored")).otherwise(0)
+    found = gaps.groupBy("feature").agg(F.max("gap").alias("distance"), F.try_divide(F.sum(beyond), F.max("all_scored")).alias("outside"))
+    names = master.sparkSession.createDataFrame([(f,) for f in FEATURES], "feature string")
+    return names.join(found, "feature", "left").select("feature", "distance", F.when(F.col("distance").isNotNull(), F.col("outside")).alias("outside"))
+
+
 def rule_price(issue: Column, gmp: Column, bonus: Column) -> tuple[Column, Column]:
     price = issue + gmp + SECTOR_BONUS_RUPEES * bonus
     gain = F.when(issue > 0, (price - issue) / issue * 100).otherwise(F.lit(0.0))

@@ -434,6 +434,28 @@ def feed_key_drift(spark, root):
     return quality.feed_key_drift(_records(spark, root))
 
 
+def feed_outages(spark, root):
+    """Every outage of every feed; the number of unparsable bodies of each feed is written to a fresh shared folder."""
+    outages = materialize(quality.feed_outages(T.read_payloads(spark, root)))
+    outages.groupBy("feed").agg(F.sum("unparsable").alias("unparsable")).write.parquet(shared_dir(spark, "unparsable-by-feed"))
+    return outages
+
+
+def feature_drift(spark, root):
+    return model.feature_drift(T.read_master(spark, root))
+
+
+def borrowed_figures(spark, root, as_of=AS_OF):
+    """Issues with figures found under another name; how many forecasts that misleads is written to a fresh shared folder."""
+    figures = materialize(enrich.borrowed_figures(_snapshot(spark, root, as_of)))
+    enrich.misled_forecasts(figures).write.parquet(shared_dir(spark, "misled-forecasts"))
+    return figures
+
+
+def issue_versions(spark, root):
+    return history.issue_versions(_records(spark, root))
+
+
 # --- backfills -------------------------------------------------------------------------
 
 def repair_master(spark, root):
@@ -449,6 +471,15 @@ def listing_eve_training_set(spark, root):
     return backfill.listing_eve_training_set(T.read_master(spark, root), T.read_history(spark, root), T.read_bars(spark, root))
 
 
+def repair_history(spark, root):
+    """The repaired change log, written as a new version with the number of repairs beside it."""
+    out = shared_dir(spark, "repaired-history")
+    repaired = materialize(backfill.repair_history(T.read_history(spark, root), T.read_bars(spark, root)))
+    backfill.history_repairs(repaired).write.parquet(f"{out}/repairs")
+    repaired.drop("copies", "renamed", "new_trend", "new_vix").write.parquet(f"{out}/history")
+    return spark.read.parquet(f"{out}/history")
+
+
 # --- streaming -------------------------------------------------------------------------
 
 def stream_feed_records(spark, root, max_files_per_trigger: int | None = None):
