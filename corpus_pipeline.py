@@ -14,24 +14,31 @@ from gmpflow.session import shared_dir
 from gmpflow.sources.tables import table_path
 
 
-#: Numbers the rows inside a stage, since ids may be missing or stand on several texts.
-ROW = "_row"
+def _unused(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until ``docs`` has no such column."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
 
 
-def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs``, read from Parquet files, with a unique number for each row.
+def _numbered(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs``, read from Parquet files, with a unique number for each row, and the name of that column.
 
-    It holds the file's place among all files and the row's place in its file, so every read finds the same numbers.
+    Ids may be missing or stand on several texts, so stages decide by these numbers. They hold the file's place among
+    all files and the row's place in its file, so every read finds the same ones.
     """
-    placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
-    files = sorted(row["_file"] for row in placed.select("_file").distinct().collect())
-    places = spark.createDataFrame([(name, i << 40) for i, name in enumerate(files)], f"_file string, {ROW} long")
-    return placed.join(F.broadcast(places), "_file").withColumn(ROW, F.col(ROW) + F.col("_place")).drop("_file", "_place")
+    row, file, place = (_unused(docs, name) for name in ("_row", "_file", "_place"))
+    stored = docs.metadataColumn("_metadata")
+    placed = docs.select("*", stored["file_path"].alias(file), stored["row_index"].alias(place))
+    files = sorted(found[file] for found in placed.select(file).distinct().collect())
+    places = spark.createDataFrame([(name, i << 40) for i, name in enumerate(files)], f"{file} string, {row} long")
+    return placed.join(F.broadcast(places), file).withColumn(row, F.col(row) + F.col(place)).drop(file, place), row
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+def _without(docs: DataFrame, row: str, dropped: DataFrame) -> DataFrame:
     """``docs`` less the rows whose numbers an operator gave back as ``doc_id`` in ``dropped``."""
-    return docs.join(dropped.select(F.col("doc_id").alias(ROW)), ROW, "left_anti").drop(ROW)
+    return docs.join(dropped.select(F.col("doc_id").alias(row)), row, "left_anti").drop(row)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str, labelled: DataFrame | None = None) -> DataFrame:
@@ -45,28 +52,28 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str, labelled:
     model = language_id.train_language_model(labelled) if labelled is not None else None
     if model is None or not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    docs = _numbered(spark, docs)
-    found = language_id.identify_languages(docs, model, id_column=ROW)
-    return _without(docs, found.where(F.col("lang_pred") == language_id.UNKNOWN))
+    docs, row = _numbered(spark, docs)
+    found = language_id.identify_languages(docs, model, id_column=row)
+    return _without(docs, row, found.where(F.col("lang_pred") == language_id.UNKNOWN))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates, that with the least id, and one of rows that repeat an id and text."""
-    docs = _numbered(spark, docs)
-    groups = near_duplicates.near_duplicate_groups(docs, id_column=ROW).withColumnRenamed("doc_id", ROW)
+    docs, row = _numbered(spark, docs)
+    groups = near_duplicates.near_duplicate_groups(docs, id_column=row).withColumnRenamed("doc_id", row)
     blank = F.when(~F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.col("text"))  # texts without words are in no group
-    found = groups.join(docs.select(ROW, "doc_id", blank.alias("blank")), ROW)
+    found = groups.join(docs.select(row, "doc_id", blank.alias("blank")), row)
     grouped = F.col("n_shingles") > 0
     same = [F.when(grouped, F.col("component_id")).alias("component"), F.when(~grouped, F.col("doc_id")).alias("id"), F.col("blank")]
-    first = found.groupBy(*same).agg(F.min_by(ROW, F.struct(F.col("doc_id").isNull(), "doc_id", ROW)).alias(ROW))
-    return docs.join(first.select(ROW), ROW, "left_semi").drop(ROW)
+    first = found.groupBy(*same).agg(F.min_by(row, F.struct(F.col("doc_id").isNull(), "doc_id", row)).alias(row))
+    return docs.join(first.select(row), row, "left_semi").drop(row)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that hold no passage of a benchmark item."""
-    docs = _numbered(spark, docs)
-    found = decontamination.find_benchmark_items(docs, spark.read.parquet(table_path(sf_dir, "benchmark")), id_column=ROW)
-    return _without(docs, found.where("n_hit > 0"))
+    docs, row = _numbered(spark, docs)
+    found = decontamination.find_benchmark_items(docs, spark.read.parquet(table_path(sf_dir, "benchmark")), id_column=row)
+    return _without(docs, row, found.where("n_hit > 0"))
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
