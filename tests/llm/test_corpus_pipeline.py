@@ -1,7 +1,10 @@
 """The stages from raw documents to token ids, on small made-up rows."""
 
+import os
 import random
 
+from tokenizers import Tokenizer
+
 import corpus_pipeline
 from tests.llm.test_corpus_operators import words
 
@@ -48,3 +51,23 @@ def test_rows_without_words_are_joined_by_id_and_text(spark, tmp_path):
     docs = stored(spark, [(i, t, "aa") for i, t in rows], tmp_path / "documents")
     found = corpus_pipeline.one_of_each_group(spark, docs, str(tmp_path)).select("doc_id", "text").collect()
     assert sorted(map(tuple, found), key=str) == sorted([(1, ""), (1, " "), (1, "a B"), (2, ""), (2, None)], key=str)
+
+
+def test_all_stages_from_stored_documents(spark, tmp_path):
+    # Made-up texts in two languages; the table has columns named like those that the stages use inside.
+    ends = {"aa": ["ung", "heit", "sch"], "bb": ["tion", "ing", "th"]}
+    text = lambda i, lang, n=40: " ".join(random.Random(i * 100 + k).choice("abcdefg") + random.Random(i * 99 + k).choice(ends[lang]) + str(i * k % 89) for k in range(n))
+    rows = [(i, text(i, lang), lang) for i, lang in enumerate(["aa", "bb"] * 20)]
+    passage = text(500, "aa")
+    rows += [(50, rows[3][1], None), (51, rows[4][1] + " more", None), (52, text(501, "bb", 20) + " " + passage, None), (53, "12 !?", "aa"), (54, None, "aa"), (None, text(502, "bb"), None)]
+    names = ["_row", "_file", "_place", "_metadata", "component_id"]
+    documents = spark.createDataFrame([(*row, *names) for row in rows], SCHEMA + "".join(f", {name} string" for name in names))
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    documents.repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
+    found = {row.doc_id: row["ids"] for row in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert found == {i: tokenizer.encode(t, add_special_tokens=False).ids for i, t, _ in [*rows[:40], rows[-1]]}
+
+    documents.limit(0).write.parquet(str(tmp_path / "none" / "documents.parquet"))
+    spark.createDataFrame([], "item_id long, text string").write.parquet(str(tmp_path / "none" / "benchmark.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path / "none")).count() == 0
