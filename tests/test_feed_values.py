@@ -4,11 +4,14 @@ All companies, prices and payloads are made up for the tests.
 """
 
 import datetime as dt
+import html
 import json
+from html.entities import html5
 
 import pytest
 
 from gmpflow import schemas
+from gmpflow.functions import text
 from gmpflow.operators import enrich, feeds, master, model, quality
 from gmpflow.sources import payloads
 
@@ -154,3 +157,19 @@ def test_search_of_raw_records(records):
     assert {(r.payload_id, r.pos) for r in quality.search_raw_records(records, ["epsi", "nothing"]).collect()} == {(3, 1), (3, 2)}
     with pytest.raises(ValueError, match="keyword"):
         quality.search_raw_records(records, [])
+
+
+def test_cells_are_decoded_without_leaving_the_jvm(spark, capsys):
+    numbers = [*range(0x180), 0x20B9, 0xD7FF, 0xD800, 0xDFFF, 0xE000, 0xFDD0, 0xFEFF, 0xFFFE, 0xFFFF, 0x1F525, 0x10FFFF, 0x110000, 10**30]
+    cells = [f"a&{name}b &{name}" for name in html5] + [f"a&#{n}b&#{n};&#x{n:x};&#X000{n:X} " for n in numbers]
+    cells += ["&", "&&amp;lt;", "A & B", "&;", "&#;", "&#x;", "&#xg;", "&unknown;", "&notit;", "&ampere", "", "no reference"]
+    df = spark.createDataFrame([(c,) for c in cells], "cell string").select("cell", text.decode_entities("cell").alias("found"))
+    assert [(r.cell, r.found) for r in df.collect() if r.found != html.unescape(r.cell)] == []
+    df.select(text.clean_name("cell").alias("name"), text.parse_amount("cell").alias("amount")).explain()
+    assert "Python" not in capsys.readouterr().out
+
+
+def test_white_space_around_markup_goes_and_stays_within_text(spark):
+    cells = {"<b>A &amp; B</b> <i>x</i>": "A & Bx", "\u3000 <b> a\xa0 b&nbsp;</b>\t<!-- c --> \x1f d<e ": "a\xa0 bd<e", " &lt;b> ": "<b>", "<br> <br>": "", "": ""}
+    df = spark.createDataFrame([(c,) for c in cells], "cell string").select("cell", text.strip_html("cell").alias("found"))
+    assert {r.cell: r.found for r in df.collect()} == cells
