@@ -50,7 +50,7 @@ from gmpflow.operators.master import DOUBLE_COLUMNS, corrupted_rule, fill_defaul
 from gmpflow.operators.matching import link_names_by
 from gmpflow.plans.refresh import MASTER_OUT, prepare_master
 from gmpflow.session import materialize
-from gmpflow.sources.payloads import distinct_payloads, explode_records, parse_payloads, readable
+from gmpflow.sources.payloads import distinct_payloads, explode_tables, parse_payloads, readable
 
 RUN = "run_at"
 # The five report feeds that one poll fetches.
@@ -99,10 +99,10 @@ def _by_run(df: DataFrame, chosen: DataFrame, feeds) -> DataFrame:
 def run_sides(payloads: DataFrame, runs: DataFrame) -> dict:
     """Typed feed sides of every run: each payload is normalised once, then mapped to its runs."""
     parsed = parse_payloads(distinct_payloads(payloads))
-    chosen = chosen_payloads(readable(parsed), runs)
-    chosen = materialize(chosen)
+    marks = materialize(readable(parsed).select("feed", "fetched_at", "payload_id"))
+    chosen = materialize(chosen_payloads(marks, runs))
     used = parsed.join(chosen.select("payload_id").distinct(), "payload_id", "left_semi")
-    records = materialize(explode_records(used))
+    records = materialize(explode_tables(used))
 
     prem = _by_run(normalize_premium_feed(records), chosen, ["premium"])
     sub = keep_last(

@@ -4,7 +4,7 @@ import datetime as dt
 import json
 
 from gmpflow import schemas
-from gmpflow.sources.payloads import latest_feed_snapshot, unparsable_count
+from gmpflow.sources.payloads import explode_records, explode_tables, latest_feed_snapshot, parse_payloads, readable, unparsable_count
 
 START = dt.datetime(2025, 1, 1)
 GOOD = json.dumps({"reportTableData": [{"Name": "Acme"}, 7, {"Name": "Beta"}]})
@@ -26,3 +26,15 @@ def test_the_latest_readable_payload_of_each_feed_is_taken(spark):
     assert found == {(feed, i, pos, name) for feed, i in (("premium", 3), ("price", 7)) for pos, name in ((0, "Acme"), (2, "Beta"))}
     assert unparsable_count(payloads).first()["unparsable"] == 41
     assert latest_feed_snapshot(payloads, START).collect() == []
+
+
+def test_records_of_readable_payloads_are_parsed_once(spark, capsys):
+    bodies = [GOOD, '{"reportTableData": [null, "x", [1], {"Name": null, "GMP": 1.25}, {}]}', '{"reportTableData": []}', "[]", "{", None]
+    parsed = parse_payloads(spark.createDataFrame([payload(i, "premium", i, body) for i, body in enumerate(bodies)], schemas.FEED_PAYLOADS))
+    rows = explode_tables(readable(parsed)).collect()
+    assert sorted((r.payload_id, r.pos, tuple(r.cells.items())) for r in rows) == [
+        (0, 0, (("Name", "Acme"),)), (0, 2, (("Name", "Beta"),)), (1, 3, (("Name", None), ("GMP", "1.25"))), (1, 4, ())
+    ]
+    assert sorted(map(str, explode_records(parsed).collect())) == sorted(map(str, rows))
+    explode_tables(parsed).explain()
+    assert capsys.readouterr().out.count("from_json(") == 2  # the body, and each of its records
