@@ -14,7 +14,12 @@ import json
 import re
 from functools import lru_cache
 
+import numpy as np
+
 _UNSAFE = re.compile(r"\s (?:\s|\Z)")
+_WIDE_SPACE = re.compile("|".join(c for c in map(chr, range(0x80, 0x3001)) if c.isspace()).encode())
+_SPACE, _LETTER = (np.array([b < 0x80 and test(chr(b)) for b in range(256)]) for test in (str.isspace, str.isalpha))
+_SIGN = np.array([0x20 < b < 0x7F and not chr(b).isalnum() for b in range(256)])
 
 
 def plain(piece: str) -> str:
@@ -35,6 +40,35 @@ def cut(text: str, special: tuple[str, ...]) -> list[str] | None:
     return pieces
 
 
+def piece_bounds(data: bytes, edges: np.ndarray, special: tuple[bytes, ...]) -> np.ndarray:
+    """Where to cut joined UTF-8 texts into pieces that are encoded alone as in place, with both ends.
+
+    ``edges`` are the ends of the texts, from 0 on. Cuts lie between texts, before a single space,
+    around a single line feed, and where an ASCII letter meets an ASCII sign, except after an
+    apostrophe, which may belong to the letters behind it. A text with a special string is one piece.
+    """
+    text = np.frombuffer(data, dtype=np.uint8)
+    cuts = np.zeros(len(text) + 1, dtype=bool)
+    if len(text):
+        space, letter, sign = _SPACE[text], _LETTER[text], _SIGN[text]
+        if not data.isascii():
+            for found in _WIDE_SPACE.finditer(data):
+                space[found.start() : found.end()] = True
+        cuts[1:-1] = letter[:-1] & sign[1:] | sign[:-1] & letter[1:] & (text[:-1] != ord("'"))
+        edge = np.zeros(len(text) + 1, dtype=bool)
+        edge[edges] = True
+        single = np.flatnonzero(space[1:-1] & ~space[:-2] & ~space[2:]) + 1
+        single = single[~edge[single] & ~edge[single + 1]]
+        feeds = single[text[single] == ord("\n")]
+        cuts[single[text[single] == ord(" ")]] = cuts[feeds] = cuts[feeds + 1] = True
+        if any(s in data for s in special):
+            for start, end in zip(edges[:-1].tolist(), edges[1:].tolist()):
+                if any(data.find(s, start, end) >= 0 for s in special):
+                    cuts[start:end] = False
+    cuts[edges] = True
+    return np.flatnonzero(cuts)
+
+
 def forget(known: dict[str, bytes], limit: int) -> None:
     """Drop the newest entries beyond ``limit``; the oldest are the frequent ones, which turn up first."""
     while len(known) > limit:

@@ -67,8 +67,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 1024, id_column:
             done = 0
             for raw in grouped(utf8(batch.column("text")), 4 << 20):
                 texts = [t.decode() for t in raw]
-                short = iter(encoder.encode([t for t in texts if len(t) <= window]))
-                counts = np.array([len(next(short)) // 4 if len(t) <= window else spliced_count(encoder, t, window) for t in texts])
+                short = iter(np.diff(encoder.encode([r for r, t in zip(raw, texts) if len(t) <= window])[1]).tolist())
+                counts = np.array([next(short) if len(t) <= window else spliced_count(encoder, t, window) for t in texts])
                 columns = [pa.array(map(len, raw), pa.int64()), pa.array(counts, pa.int64()), pa.array(counts > limit)]
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(done, len(texts)), *columns], names=["doc_id", "n_bytes", "n_tokens", "over_limit"])
                 done += len(texts)

@@ -26,6 +26,9 @@ WIDTHS = (np.dtype("<u2"), np.dtype("<u4"))
 #: ``has_id`` is 0 for a document without an id.
 ENTRY = np.dtype([("doc_id", "<i8"), ("has_id", "<i8"), ("end", "<i8")])
 
+#: Bytes of text that are encoded together.
+BLOCK = 8 << 20
+
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int, id_column: str = "doc_id", text_column: str = "text") -> int:
     """Encode every text, add ``end_id`` to each, write the shards to ``folder`` and return their number.
@@ -43,18 +46,18 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
         first = next(batches, None)
         if first is None:
             return
-        end, closing, entries = 0, np.array([end_id], dtype="<u4").tobytes(), []
+        end, entries = 0, []
         with new_file(folder, f"tokens-{shard:08d}.{width.str[1:]}") as file:
             while first is not None:
                 done = 0
-                for raw in grouped(utf8(first.column("text")), 4 << 20):
+                for raw in grouped(utf8(first.column("text")), BLOCK):
                     ids = first.column("doc_id").slice(done, len(raw))
-                    encoded = encoder.encode([t.decode() for t in raw])
+                    encoded, bounds = encoder.encode(raw)
                     part = np.zeros(len(raw), dtype=ENTRY)
                     part["doc_id"], part["has_id"] = ids.fill_null(0), ids.is_valid()
-                    part["end"] = end + np.cumsum([len(e) // 4 + 1 for e in encoded])
+                    part["end"] = end + bounds[1:] + np.arange(1, len(bounds))
                     end = int(part["end"][-1])
-                    file.write(np.frombuffer(b"".join(x for e in encoded for x in (e, closing)), dtype="<u4").astype(width).tobytes())
+                    file.write(np.insert(encoded.astype(width), bounds[1:], end_id).tobytes())
                     entries.append(part)
                     done += len(raw)
                 first = next(batches, None)
